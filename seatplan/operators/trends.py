@@ -177,25 +177,30 @@ def running_sums(
     order: str,
     sums: Sequence[str],
     bucket: Column,
+    partition: Sequence[str] = (),
 ) -> DataFrame:
     """Adds running totals of ``sums`` over ``order`` (rows up to and including
-    this one), as a two-level scan. ``order`` must be unique per row and
-    ``bucket`` order-preserving with a small domain."""
+    this one) within each ``partition`` group, as a two-level scan.
+    ``order`` must be unique per row within a group and ``bucket``
+    order-preserving with a small domain."""
+    keys = list(partition)
     base = df.withColumn("_bucket", bucket)
     in_bucket = (
-        Window.partitionBy("_bucket")
+        Window.partitionBy(*keys, "_bucket")
         .orderBy(F.col(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = base.select(
         *df.columns, "_bucket", *[F.sum(s).over(in_bucket).alias(f"_l_{s}") for s in sums]
     )
-    summary = base.groupBy("_bucket").agg(*[F.sum(s).alias(f"_b_{s}") for s in sums])
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = base.groupBy(*keys, "_bucket").agg(*[F.sum(s).alias(f"_b_{s}") for s in sums])
+    earlier = (
+        Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
     carry = summary.select(
-        "_bucket", *[F.sum(f"_b_{s}").over(earlier).alias(f"_c_{s}") for s in sums]
+        *keys, "_bucket", *[F.sum(f"_b_{s}").over(earlier).alias(f"_c_{s}") for s in sums]
     )
-    joined = local.join(F.broadcast(carry), "_bucket", "left")
+    joined = local.join(F.broadcast(carry), [*keys, "_bucket"], "left")
     return joined.select(
         *[c for c in df.columns if c not in sums],
         *[
@@ -205,6 +210,17 @@ def running_sums(
     )
 
 
+def byte_order_position(
+    df: DataFrame, key: str, partition: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """1-based rank of ``key`` in ascending UTF-8 byte order within each
+    ``partition`` group, for distinct keys; a distributed running count."""
+    counted = df.withColumn(name, F.lit(1).cast("long"))
+    return running_sums(
+        counted, key, [name], utf8_prefix(key, PREFIX_BYTES), partition=partition
+    )
+
+
 def top_changes(
     deltas: DataFrame, k: int, keep: Sequence[str], delta: str = "delta", order: str = "pair_label"
 ) -> DataFrame:

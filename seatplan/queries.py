@@ -231,3 +231,87 @@ def approx_distinct_sections_by_year(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_fill_rate_quantiles_by_hall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_fill_rate_quantiles_by_hall(parsed_schedule(spark, tables_dir))
+
+
+# Report text and order
+
+
+def extremes_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.plans.reports import extremes_report_lines as render
+
+    parsed = parsed_schedule(spark, tables_dir)
+    parts = [
+        render(enrollment.enrollment_running_extremes(parsed), "enrollment"),
+        render(enrollment.dept_enrollment_running_extremes(parsed), "dept"),
+        render(space.hall_capacity_running_extremes(parsed), "hall_capacity"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def report_key_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.plans.reports import report_key_order as order
+
+    return order(enrollment.enrollment_by_dept_year(parsed_schedule(spark, tables_dir)))
+
+
+def write_report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.plans.jobs import write_report_roundtrip as roundtrip
+    from seatplan.session import fresh_dir
+
+    dept_year = enrollment.enrollment_by_dept_year(parsed_schedule(spark, tables_dir))
+    return roundtrip(spark, dept_year, fresh_dir(spark, "dept-year-report"))
+
+
+# Whole jobs
+
+
+def _run_job(spark: SparkSession, tables_dir: str, job_name: str) -> DataFrame:
+    from seatplan.plans import jobs
+    from seatplan.session import fresh_dir
+
+    job = getattr(jobs, job_name)
+    run = job(spark, read_section_lines(spark, tables_dir), fresh_dir(spark, job_name))
+    return run.result
+
+
+def enrollment_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_job(spark, tables_dir, "enrollment_trend_job")
+
+
+def dept_enrollment_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_job(spark, tables_dir, "dept_enrollment_trend_job")
+
+
+def hall_capacity_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_job(spark, tables_dir, "hall_capacity_trend_job")
+
+
+def idle_halls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_job(spark, tables_dir, "idle_halls_job")
+
+
+def utilization_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_job(spark, tables_dir, "utilization_reports_job")
+
+
+def underused_sections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_job(spark, tables_dir, "underused_sections_job")
+
+
+def overfilled_sections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_job(spark, tables_dir, "overfilled_sections_job")
+
+
+def schedule_suite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.plans.jobs import schedule_suite_run as suite
+    from seatplan.session import fresh_dir
+
+    return suite(spark, read_section_lines(spark, tables_dir), fresh_dir(spark, "schedule-suite"))
+
+
+def load_clean_schedule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.plans.table import load_clean_schedule_table as load
+    from seatplan.session import fresh_dir
+
+    root = fresh_dir(spark, "schedule-table")
+    return load(spark, read_section_lines(spark, tables_dir), f"{root}/schedule", f"{root}/quarantine")
