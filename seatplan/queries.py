@@ -315,3 +315,73 @@ def load_clean_schedule_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
     root = fresh_dir(spark, "schedule-table")
     return load(spark, read_section_lines(spark, tables_dir), f"{root}/schedule", f"{root}/quarantine")
+
+
+# Rooms
+
+
+def sections_exceeding_room_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import rooms
+    from seatplan.sources.tables import read_rooms
+
+    return rooms.sections_exceeding_room_seats(parsed_schedule(spark, tables_dir), read_rooms(spark, tables_dir))
+
+
+def unscheduled_rooms_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import rooms
+    from seatplan.sources.tables import read_rooms
+
+    return rooms.unscheduled_rooms_by_year(parsed_schedule(spark, tables_dir), read_rooms(spark, tables_dir))
+
+
+def room_reassignment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import rooms
+    from seatplan.sources.tables import read_rooms
+
+    return rooms.room_reassignment_plan(parsed_schedule(spark, tables_dir), read_rooms(spark, tables_dir))
+
+
+# Registration feed
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.sources.tables import read_enrollment_feed
+
+    return read_enrollment_feed(spark, tables_dir)
+
+
+def feed_current_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    return feed.feed_current_sections(_feed(spark, tables_dir))
+
+
+def feed_section_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    return feed.feed_section_history(_feed(spark, tables_dir))
+
+
+def feed_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    return feed.feed_late_events(_feed(spark, tables_dir))
+
+
+def registration_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    return feed.registration_activity_by_day(_feed(spark, tables_dir))
+
+
+def feed_event_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    return feed.feed_event_validation(_feed(spark, tables_dir))
+
+
+def feed_schedule_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    current = feed.feed_current_sections(_feed(spark, tables_dir))
+    return feed.feed_schedule_reconciliation(current, parsed_schedule(spark, tables_dir, keep_value=True))
