@@ -25,10 +25,23 @@ def strict_int(c: str | Column) -> Column:
     return F.when(c.rlike(STRICT_INT), c.try_cast("int"))
 
 
+WS = r"[ \t\n\x0B\f\r]"
+NOT_WS = r"[^ \t\n\x0B\f\r]"
+
+
 def token(c: str | Column, i: int) -> Column:
-    """The i-th (0-based) token of a text split at runs of whitespace. A
-    leading blank yields an empty first token; a missing token is null."""
-    return F.get(F.split(col(c), WHITESPACE_RUN, -1), i)
+    """The i-th (0-based, i < 2) token of a text split at runs of whitespace.
+    A leading blank yields an empty first token; a missing token is null or
+    empty, which every caller treats alike.
+
+    A pattern extraction is used rather than a split: its pattern is compiled
+    once per task, where a whitespace split would compile it for every row.
+    """
+    if i == 0:
+        return F.regexp_extract(col(c), f"^({NOT_WS}*)", 1)
+    if i == 1:
+        return F.regexp_extract(col(c), f"^{NOT_WS}*{WS}+({NOT_WS}*)", 1)
+    raise ValueError("only the first two tokens are supported")
 
 
 def year_of(semester: str | Column = "semester") -> Column:

@@ -34,7 +34,7 @@ PARSED_COLUMNS = [
 def split_fields(value: str = "value"):
     """Fields of a line: split at commas after removing trailing commas, so
     trailing empty fields vanish. An empty line has one empty field."""
-    return F.split(F.regexp_replace(F.col(value), ",+$", ""), ",", -1)
+    return F.split(F.expr(f"trim(TRAILING ',' FROM {value})"), ",", -1)
 
 
 def parse_schedule_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
@@ -44,27 +44,29 @@ def parse_schedule_lines(lines: DataFrame, keep_value: bool = False) -> DataFram
     time_slot, enrolled, capacity, capacity_raw, year, hall (plus value when
     ``keep_value``). A field beyond the line's end is null; enrolled,
     capacity and year are null unless their text is a strict integer.
+
+    The typed fields are produced by a one-row generator (``inline`` of a
+    one-element array), which makes each line's split happen exactly once:
+    without it the optimizer substitutes the split into every later filter
+    and evaluates it again for each rule.
     """
-    fields = lines.select(
-        *(["value"] if keep_value else []),
-        "file_name",
-        "line_no",
-        split_fields().alias("_f"),
-    )
-    f = F.col("_f")
-    typed = fields.select(
-        *(["value"] if keep_value else []),
-        "file_name",
-        "line_no",
-        F.size(f).alias("n_fields"),
-        F.get(f, SEMESTER).alias("semester"),
-        F.get(f, DEPT).alias("dept"),
-        F.get(f, LOCATION).alias("location"),
-        F.get(f, TIME_SLOT).alias("time_slot"),
-        strict_int(F.get(f, ENROLLED)).alias("enrolled"),
-        strict_int(F.get(f, CAPACITY)).alias("capacity"),
-        F.get(f, CAPACITY).alias("capacity_raw"),
+    f = split_fields().alias("_f")
+    fields = lines.select(*(["value"] if keep_value else []), "file_name", "line_no", f)
+    g = F.col("_f")
+    semester = F.get(g, SEMESTER)
+    location = F.get(g, LOCATION)
+    typed = F.struct(
+        F.size(g).alias("n_fields"),
+        semester.alias("semester"),
+        F.get(g, DEPT).alias("dept"),
+        location.alias("location"),
+        F.get(g, TIME_SLOT).alias("time_slot"),
+        strict_int(F.get(g, ENROLLED)).alias("enrolled"),
+        strict_int(F.get(g, CAPACITY)).alias("capacity"),
+        F.get(g, CAPACITY).alias("capacity_raw"),
+        year_of(semester).alias("year"),
+        hall_of(location).alias("hall"),
     )
-    return typed.withColumn("year", year_of("semester")).withColumn(
-        "hall", hall_of("location")
+    return fields.select(
+        *(["value"] if keep_value else []), "file_name", "line_no", F.inline(F.array(typed))
     )
