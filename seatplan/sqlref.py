@@ -47,3 +47,9 @@ def reference_sql(name: str) -> str:
             return preamble.rstrip() + "\n" + stripped
         return preamble.rstrip() + "\n" + stripped
     return body
+
+
+def over_schedule_views(select: str) -> str:
+    """``select`` run after the shared preamble, so it may read the views
+    ``parsed``, ``outcomes`` and ``kept``."""
+    return _read(PREAMBLE).rstrip() + "\n" + select

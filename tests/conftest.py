@@ -41,3 +41,11 @@ def spark():
 @pytest.fixture(scope="session")
 def tables_root():
     return data_root()
+
+
+@pytest.fixture(scope="session")
+def built_dir(tmp_path_factory):
+    """Registrar tables the tests build themselves (see built_tables)."""
+    from built_tables import write_tables
+
+    return write_tables(str(tmp_path_factory.mktemp("built-tables")))
