@@ -162,15 +162,20 @@ def feed_schedule_reconciliation(current: DataFrame, parsed_with_value: DataFram
         F.col("semester").alias("_sem"),
         F.col("location").alias("_loc"),
         F.col("enrolled").alias("_enr"),
-    ).filter(F.col("class_nbr").isNotNull())
+    ).filter(F.col("class_nbr").isNotNull() & F.col("_sem").isNotNull())
+    # Repeats and meetings of a section collapse before the shuffle: one row
+    # per (section, semester, location) with its line count and top enrollment.
+    per_place = lines.groupBy("class_nbr", "_sem", "_loc").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_enr").alias("_enr")
+    )
     feed = current.select("class_nbr", "semester", "location", "enrolled", "capacity")
-    joined = feed.join(lines, "class_nbr", "left")
+    joined = feed.join(per_place, "class_nbr", "left")
     same_sem = F.col("_sem") == F.col("semester")
     same_loc = same_sem & F.col("_loc").eqNullSafe(F.col("location"))
     summary = joined.groupBy("class_nbr", "semester", "location", "enrolled", "capacity").agg(
-        F.count("_sem").alias("schedule_lines"),
-        F.count(F.when(same_sem, F.lit(1))).alias("same_semester_lines"),
-        F.count(F.when(same_loc, F.lit(1))).alias("same_location_lines"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("schedule_lines"),
+        F.coalesce(F.sum(F.when(same_sem, F.col("_n"))), F.lit(0)).cast("long").alias("same_semester_lines"),
+        F.coalesce(F.sum(F.when(same_loc, F.col("_n"))), F.lit(0)).cast("long").alias("same_location_lines"),
         F.max(F.when(same_loc, F.col("_enr"))).alias("schedule_enrolled"),
     )
     status = (

@@ -117,7 +117,15 @@ def room_reassignment_plan(parsed: DataFrame, rooms: DataFrame, slack: int = UND
         F.col("enrolled").desc(), F.col("file_name"), F.col("line_no")
     )
     room_rank = Window.partitionBy(*keys).orderBy(F.col("seats").desc(), F.col("room_id"))
-    ranked_movers = movers.withColumn("_rank", F.row_number().over(mover_rank))
+    # A mover can only pair with a free room of its hall, so ranks beyond the
+    # largest hall's room count never pair. Cutting the ranking there with a
+    # constant lets Spark keep the top movers of each group on every map
+    # partition before the shuffle, so a crowded semester, slot and hall never
+    # sends all its lines to one task.
+    most_rooms = room.groupBy("building").count().agg(F.max("count")).first()[0] or 0
+    ranked_movers = movers.withColumn("_rank", F.row_number().over(mover_rank)).filter(
+        F.col("_rank") <= F.lit(int(most_rooms))
+    )
     ranked_rooms = free.withColumn("_rank", F.row_number().over(room_rank))
     paired = ranked_movers.join(ranked_rooms, [*keys, "_rank"], "inner")
     fits = F.col("seats") >= F.col("enrolled")
