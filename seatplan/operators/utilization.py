@@ -1,7 +1,8 @@
 """Seat utilization: the share of offered seats that were filled.
 
 All ratios are ratios of sums (100 * enrolled / capacity), never means of
-ratios, not capped at 100, and null when the seats sum to zero. Every
+ratios, not capped at 100, and null when the seats sum to zero. Reports
+take ``float32=True`` to round the ratio as single-precision reports do. Every
 report derives from one aggregate per hall and semester, so a job that
 needs several of them scans and sums the raw lines once.
 """
@@ -11,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatplan.functions.columns import ratio_pct, utf8_prefix, year_of
+from seatplan.functions.columns import utf8_prefix, year_of
 from seatplan.operators import trends
 from seatplan.operators.cleaning import clean_schedule
+from seatplan.operators.steps import utilization_pct
 
 # Years are bucketed in blocks of 64 for the two-level running sum; the
 # block number preserves year order.
@@ -27,8 +29,8 @@ def _sums(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _with_pct(df: DataFrame) -> DataFrame:
-    return df.withColumn("utilization_pct", ratio_pct("enrolled", "capacity"))
+def _with_pct(df: DataFrame, float32: bool = False) -> DataFrame:
+    return df.withColumn("utilization_pct", utilization_pct("enrolled", "capacity", float32))
 
 
 def totals_by_hall_semester(parsed: DataFrame) -> DataFrame:
@@ -37,66 +39,66 @@ def totals_by_hall_semester(parsed: DataFrame) -> DataFrame:
     return _sums(clean_schedule(parsed, "utilization"), ["hall", "semester"])
 
 
-def utilization_by_hall_semester(totals: DataFrame) -> DataFrame:
+def utilization_by_hall_semester(totals: DataFrame, float32: bool = False) -> DataFrame:
     """Adds ``utilization_pct`` to the hall-semester totals."""
-    return _with_pct(totals)
+    return _with_pct(totals, float32)
 
 
-def utilization_by_hall_year(totals: DataFrame) -> DataFrame:
+def utilization_by_hall_year(totals: DataFrame, float32: bool = False) -> DataFrame:
     """``hall, year, enrolled, capacity, utilization_pct``, rolled up from the
     hall-semester totals; each group stands alone."""
     by_year = totals.withColumn("year", year_of("semester"))
-    return _with_pct(_sums(by_year, ["hall", "year"]))
+    return _with_pct(_sums(by_year, ["hall", "year"]), float32)
 
 
-def utilization_by_year(totals: DataFrame) -> DataFrame:
+def utilization_by_year(totals: DataFrame, float32: bool = False) -> DataFrame:
     """Each year's own utilization over all halls."""
-    return _with_pct(_sums(totals.withColumn("year", year_of("semester")), ["year"]))
+    return _with_pct(_sums(totals.withColumn("year", year_of("semester")), ["year"]), float32)
 
 
-def utilization_by_hall(totals: DataFrame) -> DataFrame:
+def utilization_by_hall(totals: DataFrame, float32: bool = False) -> DataFrame:
     """Each hall's own utilization over all years."""
-    return _with_pct(_sums(totals, ["hall"]))
+    return _with_pct(_sums(totals, ["hall"]), float32)
 
 
-def utilization_by_hall_slot(parsed: DataFrame) -> DataFrame:
+def utilization_by_hall_slot(parsed: DataFrame, float32: bool = False) -> DataFrame:
     """Utilization per hall and time slot over all years (profile utilization)."""
-    return _with_pct(_sums(clean_schedule(parsed, "utilization"), ["hall", "time_slot"]))
+    return _with_pct(_sums(clean_schedule(parsed, "utilization"), ["hall", "time_slot"]), float32)
 
 
-def cumulative_utilization_by_year(totals: DataFrame) -> DataFrame:
+def cumulative_utilization_by_year(totals: DataFrame, float32: bool = False) -> DataFrame:
     """Utilization of all years up to and including each year: the running
     sums the yearly utilization report has always printed."""
     per_year = _sums(totals.withColumn("year", year_of("semester")), ["year"])
     block = F.floor(F.col("year") / F.lit(YEAR_BLOCK))
     running = trends.running_sums(per_year, "year", ["enrolled", "capacity"], block)
-    return _with_pct(running.select("year", "enrolled", "capacity"))
+    return _with_pct(running.select("year", "enrolled", "capacity"), float32)
 
 
-def cumulative_utilization_by_hall(totals: DataFrame) -> DataFrame:
+def cumulative_utilization_by_hall(totals: DataFrame, float32: bool = False) -> DataFrame:
     """Utilization of all halls sorting at or before each hall in UTF-8 byte
     order: the running sums the per-hall utilization report has always printed."""
     per_hall = _sums(totals, ["hall"])
     running = trends.running_sums(
         per_hall, "hall", ["enrolled", "capacity"], utf8_prefix("hall", trends.PREFIX_BYTES)
     )
-    return _with_pct(running.select("hall", "enrolled", "capacity"))
+    return _with_pct(running.select("hall", "enrolled", "capacity"), float32)
 
 
-def hall_utilization_yoy(totals: DataFrame) -> DataFrame:
+def hall_utilization_yoy(totals: DataFrame, float32: bool = False) -> DataFrame:
     """Change in a hall's utilization between consecutive years, in points;
     labels '<hall>_<y> - <hall>_<y+1>'; null when either side is null."""
-    hy = utilization_by_hall_year(totals)
+    hy = utilization_by_hall_year(totals, float32)
     return trends.year_over_year(hy, "hall", "utilization_pct", sep="_")
 
 
-def hall_utilization_running_extremes(totals: DataFrame) -> DataFrame:
-    deltas = hall_utilization_yoy(totals).select("hall", "from_year", "pair_label", "delta")
+def hall_utilization_running_extremes(totals: DataFrame, float32: bool = False) -> DataFrame:
+    deltas = hall_utilization_yoy(totals, float32).select("hall", "from_year", "pair_label", "delta")
     return trends.running_extremes(deltas)
 
 
-def hall_utilization_extremes(totals: DataFrame) -> DataFrame:
-    return trends.extremes(hall_utilization_yoy(totals))
+def hall_utilization_extremes(totals: DataFrame, float32: bool = False) -> DataFrame:
+    return trends.extremes(hall_utilization_yoy(totals, float32))
 
 
 def hall_utilization_top_changes(totals: DataFrame, k: int = 10) -> DataFrame:
@@ -104,6 +106,6 @@ def hall_utilization_top_changes(totals: DataFrame, k: int = 10) -> DataFrame:
     return trends.top_changes(deltas, k, ["hall", "from_year", "pair_label", "delta"])
 
 
-def hall_utilization_forecast(totals: DataFrame) -> DataFrame:
-    hy = utilization_by_hall_year(totals)
+def hall_utilization_forecast(totals: DataFrame, float32: bool = False) -> DataFrame:
+    hy = utilization_by_hall_year(totals, float32)
     return trends.linear_forecast(hy, "hall", "utilization_pct")
