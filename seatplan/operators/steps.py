@@ -104,10 +104,13 @@ def utilization_pct(enrolled: str | Column = "enrolled", capacity: str | Column
         return ratio_pct(enrolled, capacity)
     e = F.col(enrolled) if isinstance(enrolled, str) else enrolled
     c = F.col(capacity) if isinstance(capacity, str) else capacity
-    ef = e.cast("float").cast("double")
-    cf = c.cast("float").cast("double")
-    quotient = F.try_divide(ef, cf).cast("float").cast("double")
-    product = (quotient * F.lit(100.0)).cast("float")
+    one = F.lit(1.0).cast("float")
+    # Float arithmetic (times one) keeps each rounded float from being folded
+    # into a direct cast to double by the optimizer.
+    ef = (e.cast("float") * one).cast("double")
+    cf = (c.cast("float") * one).cast("double")
+    quotient = F.try_divide(ef, cf).cast("float")
+    product = quotient * F.lit(100.0).cast("float")
     return product.cast("string").cast("double")
 
 
