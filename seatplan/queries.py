@@ -385,3 +385,18 @@ def feed_schedule_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
     current = feed.feed_current_sections(_feed(spark, tables_dir))
     return feed.feed_schedule_reconciliation(current, parsed_schedule(spark, tables_dir, keep_value=True))
+
+
+# Bookings and teaching load
+
+
+def room_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import bookings
+
+    return bookings.room_double_bookings(parsed_schedule(spark, tables_dir, keep_value=True))
+
+
+def instructor_load_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import bookings
+
+    return bookings.instructor_load_by_term(parsed_schedule(spark, tables_dir, keep_value=True))
