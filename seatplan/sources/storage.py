@@ -39,9 +39,16 @@ def new_version_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+def batch_version_id(batch_id: int) -> str:
+    """A version id that sorts by streaming batch number; two attempts at the
+    same batch get distinct ids."""
+    return f"{batch_id:015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None,
+                  version_id: str | None = None) -> str:
     """Writes ``df`` as a new complete version of ``table``; returns its folder."""
-    folder = f"{table.rstrip('/')}/{VERSION_PREFIX}{new_version_id()}"
+    folder = f"{table.rstrip('/')}/{VERSION_PREFIX}{version_id or new_version_id()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -49,13 +56,37 @@ def write_version(df: DataFrame, table: str, partition_by: list[str] | None = No
     return folder
 
 
+def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folders of all committed versions, oldest first."""
+    root = table.rstrip("/")
+    return [
+        f"{root}/{name}"
+        for name in subfolders(spark, root)
+        if name.startswith(VERSION_PREFIX) and exists(spark, f"{root}/{name}/_SUCCESS")
+    ]
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the newest committed version, or None."""
-    root = table.rstrip("/")
-    for name in reversed(subfolders(spark, root)):
-        if name.startswith(VERSION_PREFIX) and exists(spark, f"{root}/{name}/_SUCCESS"):
-            return f"{root}/{name}"
-    return None
+    versions = committed_versions(spark, table)
+    return versions[-1] if versions else None
+
+
+def _batch_of(folder: str) -> int:
+    return int(folder.rsplit("/", 1)[-1][len(VERSION_PREFIX):].split("-", 1)[0])
+
+
+def batch_versions(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """For a table written one version per streaming batch: one committed
+    folder per batch number (any one when a retried batch committed twice;
+    a batch's attempts hold the same rows), optionally only batches before
+    ``before``."""
+    chosen: dict[int, str] = {}
+    for folder in committed_versions(spark, table):
+        b = _batch_of(folder)
+        if before is None or b < before:
+            chosen[b] = folder
+    return [chosen[b] for b in sorted(chosen)]
 
 
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:

@@ -1,13 +1,17 @@
 """Structured Streaming over export folders.
 
 Export files land in a folder as Parquet files of raw lines (``value,
-file_name, line_no``), each file whole, in any order. The file source
-remembers which files it has read in the query's checkpoint, and every sink
-commits through the checkpoint too, so a stopped job restarts where it left
-off. A file offered again under a new name repeats its (file_name, line_no)
-keys; streaming de-duplication on that key drops the repeat, so each line
-counts once.
-
+file_name, line_no``), each export file whole in one Parquet file, in any
+order. The file source remembers which Parquet files it has read in the
+query's checkpoint. An export file offered again inside a new Parquet file
+must not count twice, so each micro-batch keeps only lines of export files
+that no earlier batch took in, checked against a ledger of export file names
+kept beside the checkpoint. The ledger grows with the number of export
+files, not lines, and the stream keeps no per-line state.
+
+Every micro-batch writes its output as a version numbered by the batch, and
+reads of earlier batches only ever look at lower numbers, so a batch that is
+retried after a failure writes the same rows again and nothing counts twice.
 Each function runs the stream until the files present are processed
 (``availableNow``) and returns the durable result. Run it again later, with
 the same checkpoint folder, to take in files that arrived since.
@@ -15,8 +19,9 @@ the same checkpoint folder, to take in files that arrived since.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +36,47 @@ LINE_KEY = ["file_name", "line_no"]
 
 
 def export_stream(spark: SparkSession, export_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw lines of the export files in ``export_dir``, as a stream, each
-    line once."""
+    """Raw lines of the Parquet files in ``export_dir``, as a stream."""
     reader = spark.readStream.schema(SECTION_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(export_dir).dropDuplicates(LINE_KEY)
+    return reader.parquet(export_dir)
+
+
+def _ledger(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/export-files"
+
+
+def fresh_lines(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """The batch's lines from export files no earlier batch took in, each
+    line once, and records the batch's new export files in the ledger."""
+    lines = batch.dropDuplicates(LINE_KEY)
+    names = lines.select("file_name").distinct()
+    earlier = storage.batch_versions(spark, ledger, before=batch_id)
+    if earlier:
+        seen = spark.read.option("basePath", ledger).parquet(*earlier).select("file_name")
+        names = names.join(seen, "file_name", "left_anti")
+    names = names.persist(StorageLevel.MEMORY_AND_DISK)
+    storage.write_version(names, ledger, version_id=storage.batch_version_id(batch_id))
+    return lines.join(names, "file_name", "left_semi")
+
+
+def _run(lines: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    query = (
+        lines.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
+    """All batches of a table written one version per batch."""
+    folders = storage.batch_versions(spark, table)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
 def ingest_schedule(
@@ -48,28 +88,23 @@ def ingest_schedule(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Appends newly arrived export lines, parsed and flagged per profile,
-    to the schedule table (partitioned by year), and their rejected lines to
-    the quarantine; returns the whole table as committed so far."""
-    lines = export_stream(spark, export_dir, max_files_per_trigger)
-    to_table = (
-        flagged_schedule(lines)
-        .writeStream.format("parquet")
-        .partitionBy("year")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/table")
-        .trigger(availableNow=True)
-        .start(table)
-    )
-    rejected = rejected_schedule_lines(parse_schedule_lines(lines, keep_value=True))
-    to_quarantine = (
-        rejected.writeStream.format("parquet")
-        .partitionBy("profile")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine")
-        .trigger(availableNow=True)
-        .start(quarantine)
-    )
-    to_table.awaitTermination()
-    to_quarantine.awaitTermination()
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
+    to the schedule table (one version per batch, partitioned by year), and
+    their rejected lines to the quarantine; returns the whole table as
+    committed so far."""
+    ledger = _ledger(checkpoint)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = fresh_lines(spark, batch, ledger, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            version = storage.batch_version_id(batch_id)
+            storage.write_version(flagged_schedule(fresh), table, ["year"], version)
+            rejected = rejected_schedule_lines(parse_schedule_lines(fresh, keep_value=True))
+            storage.write_version(rejected, quarantine, ["profile"], version)
+        finally:
+            fresh.unpersist()
+
+    _run(export_stream(spark, export_dir, max_files_per_trigger), checkpoint, on_batch)
+    return read_batches(spark, table, TABLE_SCHEMA).select(*TABLE_COLUMNS)
 
 
 def _maintain(
@@ -77,42 +112,45 @@ def _maintain(
     export_dir: str,
     out_table: str,
     checkpoint: str,
-    aggregate: Callable[[DataFrame], DataFrame],
+    profile: str,
+    keys: Sequence[str],
+    measures: Sequence[str],
     publish: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keeps a streaming aggregate in the checkpoint's state store and, after
-    each batch, writes the published view of the complete result as a new
-    version of ``out_table``."""
-    parsed = parse_schedule_lines(export_stream(spark, export_dir, max_files_per_trigger))
-    totals = aggregate(parsed)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        storage.write_version(publish(batch), out_table)
-
-    query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Keeps sums of ``measures`` by ``keys`` over lines kept by ``profile``.
+
+    Each batch adds its own sums to the totals of the batch before it and
+    writes the result as that batch's version of the totals (beside the
+    checkpoint), then writes the published view as a new version of
+    ``out_table``. The totals have one row per key, however many lines
+    arrive."""
+    ledger = _ledger(checkpoint)
+    totals_table = f"{checkpoint.rstrip('/')}/totals"
+
+    def sums(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(F.col(m).cast("long")).alias(m) for m in measures])
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = fresh_lines(spark, batch, ledger, batch_id)
+        added = sums(clean_schedule(parse_schedule_lines(fresh), profile))
+        earlier = storage.batch_versions(spark, totals_table, before=batch_id)
+        merged = sums(spark.read.parquet(earlier[-1]).unionByName(added)) if earlier else added
+        version = storage.batch_version_id(batch_id)
+        folder = storage.write_version(merged, totals_table, version_id=version)
+        storage.write_version(publish(spark.read.parquet(folder)), out_table, version_id=version)
+
+    _run(export_stream(spark, export_dir, max_files_per_trigger), checkpoint, on_batch)
     return storage.read_current(spark, out_table)
 
 
-def _sum_long(c: str):
-    return F.sum(F.col(c).cast("long")).alias(c)
-
-
 def streaming_enrollment_by_year(
     spark: SparkSession, export_dir: str, out_table: str, checkpoint: str, **kw
 ) -> DataFrame:
     """Yearly enrollment (profile enrollment), kept current as files arrive."""
     return _maintain(
-        spark, export_dir, out_table, checkpoint,
-        lambda p: clean_schedule(p, "enrollment").groupBy("year").agg(_sum_long("enrolled")),
-        lambda batch: batch.select("year", "enrolled"),
+        spark, export_dir, out_table, checkpoint, "enrollment", ["year"], ["enrolled"],
+        lambda totals: totals.select("year", "enrolled"),
         **kw,
     )
 
@@ -122,9 +160,8 @@ def streaming_idle_hall_slots(
 ) -> DataFrame:
     """Hall-slot pairs whose total enrollment (profile slot) is still zero."""
     return _maintain(
-        spark, export_dir, out_table, checkpoint,
-        lambda p: clean_schedule(p, "slot").groupBy("hall", "time_slot").agg(_sum_long("enrolled")),
-        lambda batch: batch.filter(F.col("enrolled") == 0).select("hall", "time_slot"),
+        spark, export_dir, out_table, checkpoint, "slot", ["hall", "time_slot"], ["enrolled"],
+        lambda totals: totals.filter(F.col("enrolled") == 0).select("hall", "time_slot"),
         **kw,
     )
 
@@ -134,11 +171,8 @@ def streaming_hall_year_utilization(
 ) -> DataFrame:
     """Utilization per hall and year (profile utilization) from running sums."""
     return _maintain(
-        spark, export_dir, out_table, checkpoint,
-        lambda p: clean_schedule(p, "utilization")
-        .groupBy("hall", "year")
-        .agg(_sum_long("enrolled"), _sum_long("capacity")),
-        lambda batch: batch.select(
+        spark, export_dir, out_table, checkpoint, "utilization", ["hall", "year"], ["enrolled", "capacity"],
+        lambda totals: totals.select(
             "hall", "year", "enrolled", "capacity", ratio_pct("enrolled", "capacity").alias("utilization_pct")
         ),
         **kw,
