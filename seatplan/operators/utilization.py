@@ -109,3 +109,19 @@ def hall_utilization_top_changes(totals: DataFrame, k: int = 10) -> DataFrame:
 def hall_utilization_forecast(totals: DataFrame, float32: bool = False) -> DataFrame:
     hy = utilization_by_hall_year(totals, float32)
     return trends.linear_forecast(hy, "hall", "utilization_pct")
+
+
+def utilization_reports(parsed: DataFrame, float32: bool = False) -> dict[str, DataFrame]:
+    """The five reports of a utilization run, all from one hall-semester
+    aggregate: hall-semester totals, cumulative utilization by year and by
+    hall, utilization per hall and year, and the hall changes with running
+    extremes. Persist ``totals_by_hall_semester`` when writing several of
+    them, so the raw lines are scanned once (as the utilization job does)."""
+    totals = totals_by_hall_semester(parsed)
+    return {
+        "totals_by_hall_semester": totals,
+        "cumulative_utilization_by_year": cumulative_utilization_by_year(totals, float32),
+        "cumulative_utilization_by_hall": cumulative_utilization_by_hall(totals, float32),
+        "utilization_by_hall_year": utilization_by_hall_year(totals, float32),
+        "hall_utilization_running_extremes": hall_utilization_running_extremes(totals, float32),
+    }

@@ -57,3 +57,31 @@ def read_dept_year_report(spark: SparkSession, path: str) -> DataFrame:
         year.try_cast("int").alias("year"),
         F.col("value").try_cast("long").alias("enrolled"),
     )
+
+
+def read_typed_report(
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[tuple[str, str]],
+    values: Sequence[tuple[str, str]],
+    sep: str = "_",
+) -> DataFrame:
+    """Loads a saved report as typed columns for further analysis.
+
+    ``keys`` and ``values`` are (name, Spark type) pairs. One key takes the
+    whole key text; two keys split it at the last ``sep`` (so an entity name
+    may itself contain ``sep``). Values are split at commas. Text that does
+    not convert gives null. Summary lines (empty key) are skipped.
+    """
+    if len(keys) not in (1, 2):
+        raise ValueError("a report key holds one or two fields")
+    raw = read_report(spark, path).filter(F.col("key") != "")
+    if len(keys) == 1:
+        key_cols = [F.col("key")]
+    else:
+        key_cols = list(split_key_last("key", sep))
+    parts = F.split(F.col("value"), ",", -1)
+    return raw.select(
+        *[c.try_cast(t).alias(n) for c, (n, t) in zip(key_cols, keys)],
+        *[F.get(parts, i).try_cast(t).alias(n) for i, (n, t) in enumerate(values)],
+    )

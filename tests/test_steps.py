@@ -122,3 +122,32 @@ def test_utilization_report_in_single_precision(parsed):
             continue
         single = np.float32(np.float32(r["enrolled"]) / np.float32(r["capacity"])) * np.float32(100)
         assert r["utilization_pct"] == float(str(single))
+
+
+def test_typed_report_round_trip(spark, parsed, tmp_path):
+    from seatplan.operators import enrollment, utilization
+    from seatplan.sources.reports import read_typed_report, write_report
+
+    hall_year = utilization.utilization_by_hall_year(utilization.totals_by_hall_semester(parsed))
+    path = str(tmp_path / "hall-year")
+    key = F.concat(F.col("hall"), F.lit("::"), F.col("year").cast("string"))
+    write_report(hall_year, key, [F.col("enrolled"), F.col("capacity")], path)
+    back = read_typed_report(spark, path, [("hall", "string"), ("year", "int")],
+                             [("enrolled", "bigint"), ("capacity", "bigint")], sep="::")
+    want = sorted(map(tuple, hall_year.select("hall", "year", "enrolled", "capacity").collect()))
+    assert sorted(map(tuple, back.collect())) == want and want
+    by_year = enrollment.enrollment_by_year(parsed)
+    path = str(tmp_path / "year")
+    write_report(by_year, F.col("year").cast("string"), [F.col("enrolled")], path)
+    back = read_typed_report(spark, path, [("year", "int")], [("enrolled", "bigint")])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, by_year.collect()))
+
+
+def test_utilization_reports_are_the_single_reports(parsed):
+    from seatplan.operators import utilization as u
+
+    reports = u.utilization_reports(parsed)
+    totals = u.totals_by_hall_semester(parsed)
+    assert sorted(map(repr, reports["utilization_by_hall_year"].collect())) == sorted(
+        map(repr, u.utilization_by_hall_year(totals).collect()))
+    assert len(reports) == 5
