@@ -73,23 +73,95 @@ class _Job:
         write_report(outcome_counts, F.col("outcome"), [F.col("lines")], path)
 
 
-def _classified(parsed: DataFrame, profile: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One pass: lines grouped by outcome and report keys, with measure sums
-    and line counts. Keys and measures are blanked on unusable lines so they
-    collapse into one row per outcome."""
+def _classified_rows(parsed: DataFrame, profile: str, keys: Sequence[str], measures: Sequence[str]) -> list[Column]:
+    """Per line: outcome under the profile, and keys and measures blanked on
+    unusable lines so those collapse into one row per outcome."""
     outcome = outcome_expr(profile)
     kept = outcome == F.lit("kept")
-    projected = parsed.select(
+    return [
         outcome.alias("outcome"),
         *[F.when(kept, F.col(k)).alias(k) for k in keys],
         *[F.when(kept, F.col(m).cast("long")).alias(m) for m in measures],
-    )
+    ]
+
+
+def _classified(parsed: DataFrame, profile: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One pass: lines grouped by outcome and report keys, with measure sums
+    and line counts."""
+    projected = parsed.select(*_classified_rows(parsed, profile, keys, measures))
     agg = projected.groupBy("outcome", *keys).agg(
         *[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("_lines")
     )
     return agg.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _section_rows(condition: Column) -> list[Column]:
+    outcome = outcome_expr("fit")
+    hit = (outcome == F.lit("kept")) & condition
+    return [outcome.alias("outcome"), hit.alias("_hit"), F.when(hit, F.col("hall")).alias("hall")]
+
+
+# Profile, report keys and summed measures of each trend-style job.
+TREND_SPECS: dict[str, tuple[str, list[str], list[str]]] = {
+    "enrollment_trend": ("enrollment", ["year"], ["enrolled"]),
+    "dept_enrollment_trend": ("dept", ["dept", "year"], ["enrolled"]),
+    "hall_capacity_trend": ("capacity", ["hall", "year"], ["capacity"]),
+    "idle_halls": ("slot", ["hall", "time_slot"], ["enrolled"]),
+    "utilization_reports": ("utilization", ["hall", "semester"], ["enrolled", "capacity"]),
+}
+
+KEY_TYPES = {"year": "int", "dept": "string", "hall": "string", "time_slot": "string", "semester": "string"}
+
+
+def _aggregate_for(name: str, lines: DataFrame, shared: DataFrame | None) -> tuple[DataFrame, bool]:
+    """The job's classified aggregate: its slice of a shared one when given,
+    else its own (persisted; the second value says the job must release it)."""
+    profile, keys, measures = TREND_SPECS[name]
+    if shared is None:
+        return _classified(parse_schedule_lines(lines), profile, keys, measures), True
+    mine = shared.filter(F.col("job") == name)
+    return mine.select(
+        "outcome",
+        *[F.col(f"_k{i}").cast(KEY_TYPES[k]).alias(k) for i, k in enumerate(keys)],
+        *[F.col(f"_m{i}").alias(m) for i, m in enumerate(measures)],
+        "_lines",
+    ), False
+
+
+def suite_aggregate(lines: DataFrame, section_conditions: dict[str, Column]) -> DataFrame:
+    """Every job's classified aggregate from one scan and one shuffle.
+
+    Each line is parsed once and tagged once per job with that job's outcome,
+    keys and measures in a shared shape (``job, outcome, _k0, _k1, _m0, _m1``);
+    the grouping then runs with partial aggregation on every partition, so
+    the shuffle carries aggregates, not lines. Persisted; the caller releases
+    it.
+    """
+    parsed = parse_schedule_lines(lines)
+    tags = []
+    for name, (profile, keys, measures) in TREND_SPECS.items():
+        cols = _classified_rows(parsed, profile, keys, measures)
+        ks = cols[1:1 + len(keys)]
+        ms = cols[1 + len(keys):]
+        tags.append(F.struct(
+            F.lit(name).alias("job"), cols[0].alias("outcome"),
+            *[(ks[i].cast("string") if i < len(ks) else F.lit(None).cast("string")).alias(f"_k{i}") for i in range(2)],
+            *[(ms[i] if i < len(ms) else F.lit(None).cast("long")).alias(f"_m{i}") for i in range(2)],
+        ))
+    for name, condition in section_conditions.items():
+        outcome, hit, hall = _section_rows(condition)
+        tags.append(F.struct(
+            F.lit(name).alias("job"), outcome.alias("outcome"), hall.alias("_k0"),
+            hit.cast("string").alias("_k1"), F.lit(None).cast("long").alias("_m0"),
+            F.lit(None).cast("long").alias("_m1"),
+        ))
+    tagged = parsed.select(F.inline(F.array(*tags)))
+    agg = tagged.groupBy("job", "outcome", "_k0", "_k1").agg(
+        F.sum("_m0").alias("_m0"), F.sum("_m1").alias("_m1"), F.count(F.lit(1)).alias("_lines")
+    )
+    return agg.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _split(agg: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     totals = agg.filter(F.col("outcome") == "kept").select(*keys, *measures)
     counts = agg.groupBy("outcome").agg(F.sum("_lines").alias("lines"))
@@ -100,10 +172,11 @@ def _key(*parts: Column | str) -> Column:
     return F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])
 
 
-def enrollment_trend_job(spark: SparkSession, lines: DataFrame, root: str) -> JobRun:
+def enrollment_trend_job(spark: SparkSession, lines: DataFrame, root: str,
+                         shared: DataFrame | None = None) -> JobRun:
     """Yearly totals and their year-to-year changes with running extremes."""
     job = _Job(spark, root, "enrollment_trend")
-    agg = _classified(parse_schedule_lines(lines), "enrollment", ["year"], ["enrolled"])
+    agg, own = _aggregate_for("enrollment_trend", lines, shared)
     try:
         totals, counts = _split(agg, ["year"], ["enrolled"])
         job.audit(counts)
@@ -115,15 +188,17 @@ def enrollment_trend_job(spark: SparkSession, lines: DataFrame, root: str) -> Jo
         job.lines("enrollment_running_extremes", extremes_report_lines(result, "enrollment"))
         job.run.result = result
     finally:
-        agg.unpersist()
+        if own:
+            agg.unpersist()
     return job.run
 
 
-def dept_enrollment_trend_job(spark: SparkSession, lines: DataFrame, root: str) -> JobRun:
+def dept_enrollment_trend_job(spark: SparkSession, lines: DataFrame, root: str,
+                              shared: DataFrame | None = None) -> JobRun:
     """Department-year totals and their changes with running extremes."""
     job = _Job(spark, root, "dept_enrollment_trend")
     keys = ["dept", "year"]
-    agg = _classified(parse_schedule_lines(lines), "dept", keys, ["enrolled"])
+    agg, own = _aggregate_for("dept_enrollment_trend", lines, shared)
     try:
         totals, counts = _split(agg, keys, ["enrolled"])
         job.audit(counts)
@@ -135,15 +210,17 @@ def dept_enrollment_trend_job(spark: SparkSession, lines: DataFrame, root: str)
         job.lines("dept_enrollment_running_extremes", extremes_report_lines(result, "dept"))
         job.run.result = result
     finally:
-        agg.unpersist()
+        if own:
+            agg.unpersist()
     return job.run
 
 
-def hall_capacity_trend_job(spark: SparkSession, lines: DataFrame, root: str) -> JobRun:
+def hall_capacity_trend_job(spark: SparkSession, lines: DataFrame, root: str,
+                            shared: DataFrame | None = None) -> JobRun:
     """Seats offered per hall and year and their changes with running extremes."""
     job = _Job(spark, root, "hall_capacity_trend")
     keys = ["hall", "year"]
-    agg = _classified(parse_schedule_lines(lines), "capacity", keys, ["capacity"])
+    agg, own = _aggregate_for("hall_capacity_trend", lines, shared)
     try:
         totals, counts = _split(agg, keys, ["capacity"])
         job.audit(counts)
@@ -155,15 +232,17 @@ def hall_capacity_trend_job(spark: SparkSession, lines: DataFrame, root: str) ->
         job.lines("hall_capacity_running_extremes", extremes_report_lines(result, "hall_capacity"))
         job.run.result = result
     finally:
-        agg.unpersist()
+        if own:
+            agg.unpersist()
     return job.run
 
 
-def idle_halls_job(spark: SparkSession, lines: DataFrame, root: str) -> JobRun:
+def idle_halls_job(spark: SparkSession, lines: DataFrame, root: str,
+                   shared: DataFrame | None = None) -> JobRun:
     """Enrollment per hall and slot, then the number of idle halls per slot."""
     job = _Job(spark, root, "idle_halls")
     keys = ["hall", "time_slot"]
-    agg = _classified(parse_schedule_lines(lines), "slot", keys, ["enrolled"])
+    agg, own = _aggregate_for("idle_halls", lines, shared)
     try:
         totals, counts = _split(agg, keys, ["enrolled"])
         job.audit(counts)
@@ -178,11 +257,13 @@ def idle_halls_job(spark: SparkSession, lines: DataFrame, root: str) -> JobRun:
         job.report("idle_halls_by_slot", result, F.col("time_slot"), [F.col("idle_halls")], [F.col("time_slot")])
         job.run.result = result
     finally:
-        agg.unpersist()
+        if own:
+            agg.unpersist()
     return job.run
 
 
-def utilization_reports_job(spark: SparkSession, lines: DataFrame, root: str) -> JobRun:
+def utilization_reports_job(spark: SparkSession, lines: DataFrame, root: str,
+                            shared: DataFrame | None = None) -> JobRun:
     """One scan to hall-semester totals, then four utilization reports and
     the hall utilization changes with running extremes."""
     from seatplan.operators import utilization as u
@@ -190,7 +271,7 @@ def utilization_reports_job(spark: SparkSession, lines: DataFrame, root: str) ->
     job = _Job(spark, root, "utilization_reports")
     keys = ["hall", "semester"]
     measures = ["enrolled", "capacity"]
-    agg = _classified(parse_schedule_lines(lines), "utilization", keys, measures)
+    agg, own = _aggregate_for("utilization_reports", lines, shared)
     try:
         totals, counts = _split(agg, keys, measures)
         job.audit(counts)
@@ -210,23 +291,28 @@ def utilization_reports_job(spark: SparkSession, lines: DataFrame, root: str) ->
         job.lines("hall_utilization_running_extremes", extremes_report_lines(result, "hall_utilization"))
         job.run.result = result
     finally:
-        agg.unpersist()
+        if own:
+            agg.unpersist()
     return job.run
 
 
 def _sections_job(spark: SparkSession, lines: DataFrame, root: str, name: str, report: str,
-                  condition: Column) -> JobRun:
+                  condition: Column, shared: DataFrame | None = None) -> JobRun:
     job = _Job(spark, root, name)
-    outcome = outcome_expr("fit")
-    kept = outcome == F.lit("kept")
-    parsed = parse_schedule_lines(lines)
-    hit = kept & condition
-    agg = (
-        parsed.select(outcome.alias("outcome"), F.when(hit, F.col("hall")).alias("hall"), hit.alias("_hit"))
-        .groupBy("outcome", "_hit", "hall")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    if shared is None:
+        parsed = parse_schedule_lines(lines)
+        agg = (
+            parsed.select(*_section_rows(condition))
+            .groupBy("outcome", "_hit", "hall")
+            .agg(F.count(F.lit(1)).alias("_lines"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        own = True
+    else:
+        agg = shared.filter(F.col("job") == name).select(
+            "outcome", (F.col("_k1") == "true").alias("_hit"), F.col("_k0").alias("hall"), "_lines"
+        )
+        own = False
     try:
         job.audit(agg.groupBy("outcome").agg(F.sum("_lines").alias("lines")))
         per_hall = agg.filter(F.col("_hit")).select("hall", F.col("_lines").alias("sections"))
@@ -234,20 +320,31 @@ def _sections_job(spark: SparkSession, lines: DataFrame, root: str, name: str, r
         job.report(report, result, F.col("hall"), [F.col("sections")], [F.col("hall")])
         job.run.result = result
     finally:
-        agg.unpersist()
+        if own:
+            agg.unpersist()
     return job.run
 
 
-def underused_sections_job(spark: SparkSession, lines: DataFrame, root: str, slack: int = 15) -> JobRun:
+def underused_condition(slack: int = 15) -> Column:
+    return F.col("capacity").cast("long") - F.col("enrolled").cast("long") > slack
+
+
+def overfilled_condition(slack: int = 0) -> Column:
+    return F.col("enrolled").cast("long") - F.col("capacity").cast("long") > slack
+
+
+def underused_sections_job(spark: SparkSession, lines: DataFrame, root: str, slack: int = 15,
+                           shared: DataFrame | None = None) -> JobRun:
     """Sections per hall with more than ``slack`` empty seats."""
-    cond = F.col("capacity").cast("long") - F.col("enrolled").cast("long") > slack
-    return _sections_job(spark, lines, root, "underused_sections", "underused_sections_by_hall", cond)
+    return _sections_job(spark, lines, root, "underused_sections", "underused_sections_by_hall",
+                         underused_condition(slack), shared)
 
 
-def overfilled_sections_job(spark: SparkSession, lines: DataFrame, root: str, slack: int = 0) -> JobRun:
+def overfilled_sections_job(spark: SparkSession, lines: DataFrame, root: str, slack: int = 0,
+                            shared: DataFrame | None = None) -> JobRun:
     """Sections per hall enrolled more than ``slack`` beyond capacity."""
-    cond = F.col("enrolled").cast("long") - F.col("capacity").cast("long") > slack
-    return _sections_job(spark, lines, root, "overfilled_sections", "overfilled_sections_by_hall", cond)
+    return _sections_job(spark, lines, root, "overfilled_sections", "overfilled_sections_by_hall",
+                         overfilled_condition(slack), shared)
 
 
 ALL_JOBS = (
@@ -264,8 +361,19 @@ ALL_JOBS = (
 def schedule_suite_run(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Runs the seven jobs over one set of lines into one output root and
     returns ``report, rows`` for the fifteen reports. A failing job raises,
-    failing the run; existing report folders are never overwritten."""
-    runs = [job(spark, lines, root) for job in ALL_JOBS]
+    failing the run; existing report folders are never overwritten.
+
+    The raw lines are scanned and parsed once for all seven jobs: one shared
+    aggregate holds every job's classified totals (see ``suite_aggregate``).
+    """
+    shared = suite_aggregate(lines, {
+        "underused_sections": underused_condition(),
+        "overfilled_sections": overfilled_condition(),
+    })
+    try:
+        runs = [job(spark, lines, root, shared=shared) for job in ALL_JOBS]
+    finally:
+        shared.unpersist()
     counts = []
     for run in runs:
         for name in run.reports:

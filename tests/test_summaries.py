@@ -175,3 +175,25 @@ def test_room_reassignment_plan_matches_brute_force(spark, tables):
     for r in got:
         assert r["seats"] >= r["enrolled"]
         assert math.isclose(r["utilization_after"], 100.0 * r["enrolled"] / r["seats"])
+
+
+def test_suite_writes_what_the_single_jobs_write(spark, tables, tmp_path):
+    from seatplan.plans import jobs
+    from seatplan.sources.tables import read_section_lines
+
+    lines = read_section_lines(spark, tables)
+    suite_root = str(tmp_path / "suite")
+    jobs.schedule_suite_run(spark, lines, suite_root)
+    for job in jobs.ALL_JOBS:
+        alone = str(tmp_path / job.__name__)
+        run = job(spark, lines, alone)
+        for name in run.reports:
+            got = spark.read.text(f"{suite_root}/reports/{name}").collect()
+            want = spark.read.text(f"{alone}/reports/{name}").collect()
+            assert [r[0] for r in got] == [r[0] for r in want], name
+        for audit in os.listdir(f"{alone}/audit"):
+            got = spark.read.text(f"{suite_root}/audit/{audit}").collect()
+            want = spark.read.text(f"{alone}/audit/{audit}").collect()
+            assert sorted(r[0] for r in got) == sorted(r[0] for r in want), audit
+    with pytest.raises(Exception):
+        jobs.schedule_suite_run(spark, lines, suite_root)
