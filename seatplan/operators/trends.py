@@ -200,7 +200,11 @@ def running_sums(
     carry = summary.select(
         *keys, "_bucket", *[F.sum(f"_b_{s}").over(earlier).alias(f"_c_{s}") for s in sums]
     )
-    joined = local.join(F.broadcast(carry), [*keys, "_bucket"], "left")
+    # Without partition keys the carry table has one row per bucket, at most
+    # 65,536 for a two-byte prefix, so it is broadcast; with keys it grows
+    # with the number of groups and the join is left to the planner.
+    carry = F.broadcast(carry) if not keys else carry
+    joined = local.join(carry, [*keys, "_bucket"], "left")
     return joined.select(
         *[c for c in df.columns if c not in sums],
         *[
