@@ -25,7 +25,7 @@ from seatplan.llm.words import buffer_of, slices
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
-CENTROIDS = 4
+CENTROIDS = 8
 SAMPLE_TEXTS = 4000
 REJECTED_SHARE = 0.005
 LETTERS = np.full(256, 32, np.uint8)

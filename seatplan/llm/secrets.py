@@ -173,33 +173,37 @@ def redact(text: str | None, spans: list[Span], mark: str = "[secret]") -> str |
     return "".join([*out, text[hidden:]])
 
 
-def scan(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+def scan(docs: DataFrame) -> DataFrame:
     """Per document its ``plain_spans`` and ``spans`` (arrays of kind, start, end).
 
-    ``keep_text`` adds ``redacted``, the text without its secrets (null stays
-    null). Other columns than ``doc_id`` and ``text`` are not read.
+    Other columns than ``doc_id`` and ``text`` are not read.
     """
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     sql = "array<struct<kind:string,start:bigint,end:bigint>>"
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "plain_spans", "spans", *["redacted"] * keep_text]
+    as_rows = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        as_rows = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
         for batch in batches:
-            plain, every, texts = [], [], []
-            for value in batch.column(1):
-                text = value.as_py()
-                base, found = find_all(text or "")
-                plain.append(as_rows(base))
-                every.append(as_rows(found))
-                if keep_text:
-                    texts.append(redact(text, found))
-            out = [batch.column(0), pa.array(plain, span), pa.array(every, span)]
-            yield pa.RecordBatch.from_arrays(out + [pa.array(texts, pa.string())] * keep_text, names)
-
-    schema = f"doc_id {kind}, plain_spans {sql}, spans {sql}" + ", redacted string" * keep_text
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+            found = [find_all(value.as_py() or "") for value in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array([as_rows(f[i]) for f in found], span) for i in (0, 1))],
+                ["doc_id", "plain_spans", "spans"])
+
+    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, plain_spans {sql}, spans {sql}")
+
+
+def redacted(docs: DataFrame) -> DataFrame:
+    """The documents with all secrets in ``text`` masked; a null text stays null."""
+    at = docs.columns.index("text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [value.as_py() for value in batch.column(at)]
+            clean = [redact(text, find_all(text or "")[1]) for text in texts]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(clean, batch.schema.field(at).type))
+
+    return docs.mapInArrow(mask, docs.schema)
 
 
 def spans_text(spans: Column) -> Column:

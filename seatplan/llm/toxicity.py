@@ -32,6 +32,7 @@ THREAT_WEIGHT = 0.9
 GIVEN_WEIGHT = 0.8
 SAMPLE_TEXTS = 4000
 STEM_BYTES = (4, 5, 6, 7)
+LEAST_TEXTS = 4
 
 # Common insults and threats in English, German, French and Spanish, by their first letters.
 INSULTS = ("idiot", "moron", "stupid", "pathetic", "worthless", "scum", "loser", "dummkopf", "arschloch",
@@ -184,9 +185,10 @@ def learn(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
     """The given insults, and beginnings of words that only toxic documents have.
 
     Reads ``text`` and ``toxic`` (0 or 1) of about ``sample_texts`` documents
-    at most of either label. A beginning is learned if it helps to tell at
-    least one in 200 toxic documents, or occurs in one in 20 of them, and
-    hardly any other document has it.
+    at most of either label. A beginning is learned if it tells at least one in
+    100 toxic documents that no other one tells, or occurs in one in 20 of
+    them, and hardly any other document has it. Of beginnings that mark the
+    same documents the longest is taken.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,16 +204,20 @@ def learn(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
     rows = stored(sample.select(F.col("doc_id").cast("string"), F.col("toxic").cast("int"), "text")
                   .mapInArrow(split, "doc_id string, toxic int, stems array<long>"), "word-beginnings")
     toxic = rows.where("toxic = 1").count()
-    least = max(2, toxic // 200)
+    least = max(LEAST_TEXTS, toxic // 100)
     each = rows.select("doc_id", "toxic", F.explode("stems").alias("stem"))
     telling = (each.groupBy("stem").agg(F.sum("toxic").alias("there"), F.sum(1 - F.col("toxic")).alias("elsewhere"))
                .where((F.col("there") >= least) & (100 * F.col("elsewhere") <= F.col("there"))).select("stem"))
     texts_of = defaultdict(set)
     for r in each.where("toxic = 1").join(telling, "stem").select("stem", "doc_id").toLocalIterator():
         texts_of[r.stem].add(r.doc_id)
-    common = [s for s, texts in texts_of.items() if len(texts) >= max(5, toxic // 20)]
-    learned = {(s & ((1 << 56) - 1)).to_bytes(7, "little")[:s >> 56]: len(texts_of[s]) / (len(texts_of[s]) + 1)
-               for s in {*_cover(texts_of, least), *common}}
+    common = {s for s, texts in texts_of.items() if len(texts) >= max(5, toxic // 20)}
+    learned: dict[bytes, float] = {}
+    for stem in sorted(common.union(_cover(texts_of, least)), key=lambda s: -(s >> 56)):
+        begins, count = (stem & ((1 << 56) - 1)).to_bytes(7, "little")[:stem >> 56], len(texts_of[stem])
+        longer = [weight for other, weight in learned.items() if other.startswith(begins)]
+        if not longer or 1 / (1 - max(longer)) < 0.9 * count:
+            learned[begins] = count / (count + 1)
     return Lexicon(dict(GIVEN.insults) | learned)
 
 
@@ -227,3 +233,16 @@ def score(docs: DataFrame, lexicon: Lexicon = GIVEN) -> DataFrame:
                     ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(rate, f"doc_id {kind}, score double")
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon = GIVEN) -> DataFrame:
+    """The documents that score below 0.5, with all their columns."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(at)):
+                part = batch.slice(a, b - a)
+                yield part.filter(pa.array(score_texts(part.column(at), lexicon) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
