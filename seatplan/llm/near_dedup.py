@@ -8,12 +8,15 @@ bands, and texts that agree in a band share a bucket.
 1. Texts with the same shingle set are one class from here on.
 2. In each bucket every class is compared with one centre only, so candidates
    form stars and their number stays below that of the bucket entries.
-3. Classes whose buckets still hold several components afterwards are searched
-   again in narrower bands. There, each class outside a bucket's first
-   component is compared with the bucket's other components.
+3. Classes whose buckets still hold several components afterwards may have
+   links that no star showed. Such a link needs a common shingle among the
+   rarest of either set (prefix filter), so these are compared across
+   components. Shingles that many texts share come last there and bring no
+   pairs.
 
-Both searches have as many bands as it takes to overlook a pair right at the
-threshold once in 100,000 times; closer pairs are overlooked far less often.
+There are as many bands as it takes to overlook a pair right at the threshold
+once in 100,000 times; closer pairs are overlooked far less often. The third
+step is exact.
 
 A text of fewer than five words is one shingle. A text without words is linked
 with nothing. ``doc_id`` must be unique; other columns than it and ``text``
@@ -33,10 +36,12 @@ from seatplan.llm.components import connected_components
 from seatplan.llm.tables import stored
 from seatplan.llm.words import mix, shingle_sets, slices, split_words
 
-WIDE_ROWS = 6
-NARROW_ROWS = 14
+BAND_ROWS = 6
 OVERLOOKED = 1e-5
 WALK = 32
+SLOTS = 1 << 24
+SAMPLE_SETS = 2000
+FREQUENT = 10
 
 
 def band_count(similarity: float, rows: int) -> int:
@@ -88,13 +93,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def _signed(docs: DataFrame, percent: int) -> DataFrame:
     """Per document the size of its set, two sums that identify the set, and its bands."""
-    bands = band_count(percent / 100, WIDE_ROWS)
+    bands = band_count(percent / 100, BAND_ROWS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.uint64)
         for ids, sets in _sets(batches):
             # A smaller set is either equal to another one or too different from it.
-            keys = [band_keys(s, bands, WIDE_ROWS) if 100 * len(s) >= percent * (len(s) + 1) else none for s in sets]
+            keys = [band_keys(s, bands, BAND_ROWS) if 100 * len(s) >= percent * (len(s) + 1) else none for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
@@ -105,27 +110,66 @@ def _signed(docs: DataFrame, percent: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>")
 
 
-def _shingles(docs: DataFrame) -> DataFrame:
+def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Full shingle sets of the documents in ``ids``, and of a few others.
+
+    The ids go to the tasks as a bitmap of ``SLOTS`` hash values, 2 MB at any
+    size of the corpus, so texts need no join. With very many ids it lets more
+    of the others through, which costs time but changes no result.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS)) + 1
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    for part in (ids.groupBy(F.bitmap_bucket_number(slot("id")).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot("id"))).alias("bits")).collect()):
+        bits[(part["part"] - 1) * 4096:part["part"] * 4096] = np.frombuffer(part["bits"], np.uint8)
+
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _sets(batches):
-            yield pa.RecordBatch.from_arrays([ids, _lists(sets)], ["id", "shingles"])
+        def wanted() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column(2).to_numpy() - 1
+                yield batch.filter(pa.array((bits[at >> 3] >> (at & 7)) & 1 == 1))
 
-    return docs.select("doc_id", "text").mapInArrow(full, "id long, shingles array<long>")
+        for found, sets in _sets(wanted()):
+            yield pa.RecordBatch.from_arrays([found, _lists(sets)], ["id", "shingles"])
 
+    return (docs.select("doc_id", "text", slot("doc_id").alias("slot"))
+            .mapInArrow(full, "id long, shingles array<long>"))
 
-def _narrow_bands(sets: DataFrame, percent: int) -> DataFrame:
-    bands = band_count(percent / 100, NARROW_ROWS)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set of which a set that is alike enough must share one.
+
+    Alike sets share ``percent`` % of the larger one at least. So in any fixed
+    order of all shingles, their first ones, as many as may differ and one
+    more, have one in common. Here frequent ones come last; which these are is
+    estimated on about ``SAMPLE_SETS`` sets and does not affect the result.
+    """
+    share = min(1.0, SAMPLE_SETS / max(1, sets.count()))
+    known = (sets.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+             .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+             .where(F.col("count") >= FREQUENT).toArrow())
+    frequent = known["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(frequent)
+    frequent, counts = frequent[order], known["count"].to_numpy()[order]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = batch.column(2).offsets.to_numpy()
             flat = batch.column(2).values.to_numpy().view(np.uint64)
-            keys = [band_keys(flat[a:b], bands, NARROW_ROWS) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(keys)], ["id", "component", "bands"])
+            chosen = []
+            for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+                s = flat[a:b]
+                differ = (b - a) - -(-percent * (b - a) // 100)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
+                    s = s[np.argsort(np.where(frequent[at] == s, counts[at], 0), kind="stable")]
+                chosen.append(s[:differ + 1])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(chosen)],
+                                             ["id", "component", "rarest"])
 
     return (sets.select("id", "component", "shingles")
-            .mapInArrow(sign, "id long, component long, bands array<long>")
-            .select("id", "component", F.explode("bands").alias("key")))
+            .mapInArrow(choose, "id long, component long, rarest array<long>")
+            .select("id", "component", F.explode("rarest").alias("key")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -159,8 +203,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     stars = (shared.where((F.col("id") != F.col("centre.id"))
                           & (100 * F.least(size, other) >= percent * F.greatest(size, other)))
              .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    sets = stored(_shingles(docs.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")),
-                  "shingle-sets")
+    sets = stored(_shingles(docs, shared.select("id")), "shingle-sets")
     links = stored(_confirmed(stars, sets, percent), "star-links")
     components = connected_components(links)
 
@@ -169,10 +212,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     mixed = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("key"))
     open_ = shared.join(mixed, "key", "left_semi").select("id").distinct()
-    narrow = stored(_narrow_bands(labelled(sets.join(open_, "id", "left_semi")), percent), "narrow-bands")
-    firsts = stored(narrow.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low != high").select("key", "low"), "narrow-buckets")
-    there = narrow.join(firsts, "key")
+    rare = stored(_rarest(stored(labelled(sets.join(open_, "id", "left_semi")), "open-sets"), percent), "rarest-shingles")
+    firsts = stored(rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                    .where("low != high").select("key", "low"), "mixed-shingles")
+    there = rare.join(firsts, "key")
     outside = there.where("component != low").select("key", F.col("id").alias("a"), F.col("component").alias("own"))
     pairs = (outside.join(there, "key").where("own != component")
              .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
