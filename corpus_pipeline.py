@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
               .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
               .where("copies > 0"))
     return (docs.join(copies, "doc_id")
-            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies["copies"])))
+            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy"))
             .select(docs.columns))
 
 

@@ -164,12 +164,31 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
                     s = s[np.argsort(np.where(frequent[at] == s, counts[at], 0), kind="stable")]
                 chosen.append(s[:differ + 1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(chosen)],
-                                             ["id", "component", "rarest"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(np.diff(ends).astype(np.int64)), _lists(chosen)],
+                ["id", "component", "size", "rarest"])
 
     return (sets.select("id", "component", "shingles")
-            .mapInArrow(choose, "id long, component long, rarest array<long>")
-            .select("id", "component", F.explode("rarest").alias("key")))
+            .mapInArrow(choose, "id long, component long, size long, rarest array<long>")
+            .select("id", "component", "size", F.posexplode("rarest").alias("place", "key")))
+
+
+def _across_components(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components that share one of their rarest shingles early enough.
+
+    What stands before the first common shingle in either order is not shared.
+    So the shorter rest must be as long as the overlap that alike sets need.
+    """
+    enough = lambda rest, sizes: (100 + percent) * rest >= percent * sizes
+    keys = stored(rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.min("size").alias("smallest"))
+                  .where("low != high").select("key", "low", "smallest"), "mixed-shingles")
+    there = (rare.join(keys, "key").withColumn("rest", F.col("size") - F.col("place"))
+             .where(enough(F.col("rest"), F.col("size") + F.col("smallest"))))
+    a = there.where("component != low").select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "size", "rest")))
+    return (a.join(there, (a["key"] == there["key"]) & (F.col("component_a") != F.col("component"))
+                   & enough(F.least("rest_a", "rest"), F.col("size_a") + F.col("size")))
+            .select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -212,14 +231,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     mixed = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("key"))
     open_ = shared.join(mixed, "key", "left_semi").select("id").distinct()
-    rare = stored(_rarest(stored(labelled(sets.join(open_, "id", "left_semi")), "open-sets"), percent), "rarest-shingles")
-    firsts = stored(rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low != high").select("key", "low"), "mixed-shingles")
-    there = rare.join(firsts, "key")
-    outside = there.where("component != low").select("key", F.col("id").alias("a"), F.col("component").alias("own"))
-    pairs = (outside.join(there, "key").where("own != component")
-             .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct())
-    more = _confirmed(pairs, sets, percent)
+    more = _confirmed(_across_components(stored(_rarest(
+        stored(labelled(sets.join(open_, "id", "left_semi")), "open-sets"), percent), "rarest-shingles"), percent),
+        sets, percent)
     components = connected_components(
         components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
