@@ -40,8 +40,9 @@ BAND_ROWS = 6
 OVERLOOKED = 1e-5
 WALK = 32
 SLOTS = 1 << 24
-SAMPLE_SETS = 2000
-FREQUENT = 10
+SAMPLE_SETS = 10_000
+FREQUENT = 3
+COUNT_BITS = 22
 
 
 def band_count(similarity: float, rows: int) -> int:
@@ -142,15 +143,17 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     Alike sets share ``percent`` % of the larger one at least. So in any fixed
     order of all shingles, their first ones, as many as may differ and one
     more, have one in common. Here frequent ones come last; which these are is
-    estimated on about ``SAMPLE_SETS`` sets and does not affect the result.
+    estimated on about ``SAMPLE_SETS`` sets, in a table of fixed size, and does
+    not affect the result.
     """
     share = min(1.0, SAMPLE_SETS / max(1, sets.count()))
     known = (sets.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
              .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
              .where(F.col("count") >= FREQUENT).toArrow())
-    frequent = known["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(frequent)
-    frequent, counts = frequent[order], known["count"].to_numpy()[order]
+    counts = np.zeros(1 << COUNT_BITS, np.uint8)
+    place = lambda s: (s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+    np.maximum.at(counts, place(known["shingle"].to_numpy().view(np.uint64)),
+                  np.minimum(known["count"].to_numpy(), 255).astype(np.uint8))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,9 +163,7 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                 s = flat[a:b]
                 differ = (b - a) - -(-percent * (b - a) // 100)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
-                    s = s[np.argsort(np.where(frequent[at] == s, counts[at], 0), kind="stable")]
+                s = s[np.argsort(counts[place(s)], kind="stable")]
                 chosen.append(s[:differ + 1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.diff(ends).astype(np.int64)), _lists(chosen)],
@@ -188,7 +189,7 @@ def _across_components(rare: DataFrame, percent: int) -> DataFrame:
     a = there.where("component != low").select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "size", "rest")))
     return (a.join(there, (a["key"] == there["key"]) & (F.col("component_a") != F.col("component"))
                    & enough(F.least("rest_a", "rest"), F.col("size_a") + F.col("size")))
-            .select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct())
+            .select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -232,7 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
              .where("low != high").select("key"))
     open_ = shared.join(mixed, "key", "left_semi").select("id").distinct()
     more = _confirmed(_across_components(stored(_rarest(
-        stored(labelled(sets.join(open_, "id", "left_semi")), "open-sets"), percent), "rarest-shingles"), percent),
+        stored(labelled(sets.join(open_, "id", "left_semi")), "open-sets"), percent), "rarest-shingles"), percent).distinct(),
         sets, percent)
     components = connected_components(
         components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
