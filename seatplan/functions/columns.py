@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
 # A strict integer field: optional sign and ASCII digits, nothing else.
-STRICT_INT = r"^[+-]?[0-9]+$"
+STRICT_INT = r"^[+-]?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:

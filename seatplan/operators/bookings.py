@@ -54,9 +54,10 @@ def instructor_load_by_term(parsed_with_value: DataFrame) -> DataFrame:
     """Teaching load per instructor and semester (profile fit).
 
     ``instructor, semester, sections, lines, enrolled, capacity``: distinct
-    class numbers, kept lines, and summed students and seats. Placeholder
-    names such as 'Staff' are kept as they are; the distinct count runs as a
-    two-step aggregation, so a name on a third of all lines still spreads
+    class numbers, kept lines, and summed students and seats. A section that
+    has several lines (re-exports, further meetings) counts once in the sums,
+    with its largest figures. Placeholder
+    names such as 'Staff' are kept as they are; sections are added up first, so a name on a third of all lines still spreads
     over many tasks.
     """
     kept = clean_schedule(parsed_with_value, "fit")
@@ -65,9 +66,12 @@ def instructor_load_by_term(parsed_with_value: DataFrame) -> DataFrame:
         F.get(fields, INSTRUCTOR).alias("instructor"), "semester", _class_nbr(),
         F.col("enrolled").cast("long").alias("enrolled"), F.col("capacity").cast("long").alias("capacity"),
     )
-    return rows.groupBy("instructor", "semester").agg(
-        F.count_distinct("class_nbr").alias("sections"),
-        F.count(F.lit(1)).alias("lines"),
+    per_section = rows.groupBy("instructor", "semester", "class_nbr").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("enrolled").alias("enrolled"), F.max("capacity").alias("capacity")
+    )
+    return per_section.groupBy("instructor", "semester").agg(
+        F.count(F.lit(1)).alias("sections"),
+        F.sum("lines").alias("lines"),
         F.sum("enrolled").alias("enrolled"),
         F.sum("capacity").alias("capacity"),
     )

@@ -95,12 +95,17 @@ def feed_late_events(feed: DataFrame, allowed_delay: dt.timedelta = dt.timedelta
     )
 
 
+def utc_date(time: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
 def registration_activity_by_day(feed: DataFrame) -> DataFrame:
     """Per semester and UTC event date: distinct events and distinct sections.
 
     Both distinct counts come from one pre-aggregation to (semester, date,
     class_nbr, event_id) and then to (semester, date, class_nbr)."""
-    base = feed.select("semester", F.to_date("event_time").alias("event_date"), "class_nbr", "event_id")
+    base = feed.select("semester", utc_date("event_time").alias("event_date"), "class_nbr", "event_id")
     per_event = base.groupBy("semester", "event_date", "class_nbr", "event_id").agg(F.count(F.lit(1)).alias("_c"))
     per_section = per_event.groupBy("semester", "event_date", "class_nbr").agg(
         F.count(F.lit(1)).alias("_events")
@@ -186,3 +191,24 @@ def feed_schedule_reconciliation(current: DataFrame, parsed_with_value: DataFram
         .otherwise(F.lit("consistent"))
     )
     return summary.withColumn("status", status)
+
+
+def feed_capacity_changes(feed: DataFrame) -> DataFrame:
+    """How often and by how much each section's capacity changed.
+
+    Compares the capacities of a section's upserts in event order. Deletes and
+    events without a capacity are passed over; a change that is undone later
+    counts both times."""
+    order = Window.partitionBy("class_nbr").orderBy("event_time", "event_id")
+    at = F.struct("event_time", "event_id")
+    steps = distinct_events(feed).filter((F.col("op") == "upsert") & F.col("capacity").isNotNull()).select(
+        "class_nbr", "capacity", at.alias("at"),
+        F.coalesce(F.col("capacity").cast("long") - F.lag("capacity").over(order), F.lit(0)).alias("step"),
+    )
+    return steps.groupBy("class_nbr").agg(
+        F.count_if(F.col("step") != 0).alias("changes"),
+        F.sum(F.greatest("step", F.lit(0))).alias("seats_added"),
+        F.sum(F.greatest(-F.col("step"), F.lit(0))).alias("seats_removed"),
+        F.min_by("capacity", "at").alias("first_capacity"),
+        F.max_by("capacity", "at").alias("last_capacity"),
+    )

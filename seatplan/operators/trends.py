@@ -256,7 +256,7 @@ def year_gaps(series: DataFrame, entity: str, year: str = "year") -> DataFrame:
         entity,
         year,
         "next_year",
-        (F.col("next_year") - F.col(year) - 1).cast("int").alias("missing_years"),
+        (F.col("next_year").cast("long") - F.col(year) - 1).try_cast("int").alias("missing_years"),
     )
 
 
@@ -278,7 +278,7 @@ def active_year_runs(series: DataFrame, entity: str, value: str, year: str = "ye
         entity,
         "first_year",
         "last_year",
-        (F.col("last_year") - F.col("first_year") + 1).cast("int").alias("years"),
+        (F.col("last_year").cast("long") - F.col("first_year") + 1).try_cast("int").alias("years"),
         value,
     )
 
@@ -287,7 +287,8 @@ def linear_forecast(series: DataFrame, entity: str, value: str, year: str = "yea
     """Ordinary least squares of value on year per entity, forecasting the
     year after the entity's last one. Entities with fewer than two points
     are absent. Sums are centred on the entity's mean year to keep the
-    normal equations well conditioned."""
+    normal equations well conditioned. After the largest 32-bit year the
+    forecast year is null; the forecast itself is still given."""
     pts = series.filter(F.col(value).isNotNull()).select(
         entity, F.col(year).cast("double").alias("_x"), F.col(value).cast("double").alias("_y"),
         F.col(year).alias("_year"),
@@ -302,11 +303,11 @@ def linear_forecast(series: DataFrame, entity: str, value: str, year: str = "yea
     )
     fit = stats.filter((F.col("years") >= 2) & (F.col("_vx") > 0))
     slope = F.col("_cxy") / F.col("_vx")
-    forecast_year = (F.col("_last") + 1).cast("int")
+    next_year = F.col("_last").cast("long") + 1
     return fit.select(
         entity,
         "years",
         slope.alias("slope"),
-        forecast_year.alias("forecast_year"),
-        (F.col("_my") + slope * (forecast_year.cast("double") - F.col("_mx"))).alias("forecast"),
+        next_year.try_cast("int").alias("forecast_year"),
+        (F.col("_my") + slope * (next_year.cast("double") - F.col("_mx"))).alias("forecast"),
     )

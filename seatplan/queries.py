@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatplan.operators import cleaning, enrollment, quality, space, utilization
 from seatplan.operators.parsing import PARSED_COLUMNS, parse_schedule_lines
+from seatplan.session import fresh_dir
 from seatplan.sources.tables import read_section_lines
 
 
@@ -25,6 +26,13 @@ def _totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Parsing and cleaning
 
 
+def quarantined(rows: DataFrame, name: str) -> DataFrame:
+    """Stores ``rows`` in a new folder under the shared folder and reads them back."""
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def parse_schedule_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_schedule(spark, tables_dir).select(*PARSED_COLUMNS)
 
@@ -34,7 +42,9 @@ def clean_schedule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.rejected_schedule_lines(parsed_schedule(spark, tables_dir, keep_value=True))
+    """Writes the rejected lines to a new quarantine folder and returns them as read back."""
+    rejected = cleaning.rejected_schedule_lines(parsed_schedule(spark, tables_dir, keep_value=True))
+    return quarantined(rejected, "rejected-lines")
 
 
 def schedule_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,7 +387,13 @@ def registration_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFr
 def feed_event_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seatplan.operators import feed
 
-    return feed.feed_event_validation(_feed(spark, tables_dir))
+    return quarantined(feed.feed_event_validation(_feed(spark, tables_dir)), "invalid-events")
+
+
+def feed_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    return feed.feed_capacity_changes(_feed(spark, tables_dir))
 
 
 def feed_schedule_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -400,3 +416,18 @@ def instructor_load_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seatplan.operators import bookings
 
     return bookings.instructor_load_by_term(parsed_schedule(spark, tables_dir, keep_value=True))
+
+
+# Courses and meeting days
+
+
+def catalog_level_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import course_mix
+
+    return course_mix.catalog_level_enrollment(parsed_schedule(spark, tables_dir, keep_value=True))
+
+
+def days_pattern_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import course_mix
+
+    return course_mix.days_pattern_utilization(parsed_schedule(spark, tables_dir, keep_value=True))

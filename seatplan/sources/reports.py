@@ -71,11 +71,13 @@ def read_typed_report(
     ``keys`` and ``values`` are (name, Spark type) pairs. One key takes the
     whole key text; two keys split it at the last ``sep`` (so an entity name
     may itself contain ``sep``). Values are split at commas. Text that does
-    not convert gives null. Summary lines (empty key) are skipped.
+    not convert gives null. Summary lines are skipped; they are known by
+    their text, as a blank entity has an empty key too.
     """
     if len(keys) not in (1, 2):
         raise ValueError("a report key holds one or two fields")
-    raw = read_report(spark, path).filter(F.col("key") != "")
+    summary = (F.col("key") == "") & F.col("value").rlike("^Max (increase|decrease) : ")
+    raw = read_report(spark, path).filter(~F.coalesce(summary, F.lit(False)))
     if len(keys) == 1:
         key_cols = [F.col("key")]
     else:

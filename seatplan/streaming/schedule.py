@@ -1,13 +1,13 @@
 """Structured Streaming over export folders.
 
 Export files land in a folder as Parquet files of raw lines (``value,
-file_name, line_no``), each export file whole in one Parquet file, in any
-order. The file source remembers which Parquet files it has read in the
-query's checkpoint. An export file offered again inside a new Parquet file
-must not count twice, so each micro-batch keeps only lines of export files
-that no earlier batch took in, checked against a ledger of export file names
-kept beside the checkpoint. The ledger grows with the number of export
-files, not lines, and the stream keeps no per-line state.
+file_name, line_no``), in any order; one export file may be spread over several
+Parquet files. The file source remembers which Parquet files it has read in
+the query's checkpoint. A line offered again inside a new Parquet file must not
+count twice, so each micro-batch keeps only lines that no earlier batch took
+in, checked against a ledger kept beside the checkpoint. The ledger holds runs
+of line numbers, one row for an export file that arrived whole, and the stream
+keeps no per-line state.
 
 Every micro-batch writes its output as a version numbered by the batch, and
 reads of earlier batches only ever look at lower numbers, so a batch that is
@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatplan.functions.columns import ratio_pct
@@ -44,21 +44,33 @@ def export_stream(spark: SparkSession, export_dir: str, max_files_per_trigger: i
 
 
 def _ledger(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/export-files"
+    return f"{checkpoint.rstrip('/')}/export-lines"
+
+
+def _runs(lines: DataFrame) -> DataFrame:
+    """Unbroken runs of line numbers per export file: one row for a file that arrived whole."""
+    order = Window.partitionBy("file_name").orderBy("line_no")
+    return (lines.select("file_name", "line_no", (F.col("line_no") - F.row_number().over(order)).alias("run"))
+            .groupBy("file_name", "run")
+            .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+            .drop("run"))
 
 
 def fresh_lines(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
-    """The batch's lines from export files no earlier batch took in, each
-    line once, and records the batch's new export files in the ledger."""
+    """The batch's lines that no earlier batch took in, each line once.
+
+    An export file may arrive in several parts, so lines are tracked, not file
+    names; the ledger holds them as runs of line numbers. The result is
+    persisted; the caller releases it."""
     lines = batch.dropDuplicates(LINE_KEY)
-    names = lines.select("file_name").distinct()
     earlier = storage.batch_versions(spark, ledger, before=batch_id)
     if earlier:
-        seen = spark.read.option("basePath", ledger).parquet(*earlier).select("file_name")
-        names = names.join(seen, "file_name", "left_anti")
-    names = names.persist(StorageLevel.MEMORY_AND_DISK)
-    storage.write_version(names, ledger, version_id=storage.batch_version_id(batch_id))
-    return lines.join(names, "file_name", "left_semi")
+        taken = spark.read.option("basePath", ledger).parquet(*earlier)
+        lines = lines.join(taken, (lines["file_name"] == taken["file_name"])
+                           & lines["line_no"].between(taken["first_line"], taken["last_line"]), "left_anti")
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    storage.write_version(_runs(lines), ledger, version_id=storage.batch_version_id(batch_id))
+    return lines
 
 
 def _run(lines: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
@@ -94,7 +106,7 @@ def ingest_schedule(
     ledger = _ledger(checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_lines(spark, batch, ledger, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = fresh_lines(spark, batch, ledger, batch_id)
         try:
             version = storage.batch_version_id(batch_id)
             storage.write_version(flagged_schedule(fresh), table, ["year"], version)
@@ -138,6 +150,7 @@ def _maintain(
         merged = sums(spark.read.parquet(earlier[-1]).unionByName(added)) if earlier else added
         version = storage.batch_version_id(batch_id)
         folder = storage.write_version(merged, totals_table, version_id=version)
+        fresh.unpersist()
         storage.write_version(publish(spark.read.parquet(folder)), out_table, version_id=version)
 
     _run(export_stream(spark, export_dir, max_files_per_trigger), checkpoint, on_batch)
