@@ -87,7 +87,10 @@ def _labelled(spark: SparkSession, tables_dir: str, docs: DataFrame, label: str)
 def toxicity_lexicon(spark: SparkSession, tables_dir: str, docs: DataFrame) -> toxicity.Lexicon:
     """Insults learned from the labelled documents outside the held-out fifth."""
     known = docs.where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "text")
-    return toxicity.learn(_labelled(spark, tables_dir, known, "toxic"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold(F.col("doc_id"), 5) != 0)
+    sample = balanced_sample(labels.select("doc_id", "toxic"), "toxic", toxicity.SAMPLE_TEXTS)
+    # The sample's size is bounded, so the texts need no shuffle to meet it.
+    return toxicity.learn(known.join(F.broadcast(sample), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
