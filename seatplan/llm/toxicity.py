@@ -33,6 +33,7 @@ GIVEN_WEIGHT = 0.8
 SAMPLE_TEXTS = 4000
 STEM_BYTES = (4, 5, 6, 7)
 LEAST_TEXTS = 4
+COMMON_TEXTS = 20  # with fewer, a beginning may be common in toxic texts by chance
 
 # Common insults and threats in English, German, French and Spanish, by their first letters.
 INSULTS = ("idiot", "moron", "stupid", "pathetic", "worthless", "scum", "loser", "dummkopf", "arschloch",
@@ -211,7 +212,7 @@ def learn(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
     texts_of = defaultdict(set)
     for r in each.where("toxic = 1").join(telling, "stem").select("stem", "doc_id").toLocalIterator():
         texts_of[r.stem].add(r.doc_id)
-    common = {s for s, texts in texts_of.items() if len(texts) >= max(5, toxic // 20)}
+    common = {s for s, texts in texts_of.items() if len(texts) >= max(COMMON_TEXTS, toxic // 20)}
     learned: dict[bytes, float] = {}
     for stem in sorted(common.union(_cover(texts_of, least)), key=lambda s: -(s >> 56)):
         begins, count = (stem & ((1 << 56) - 1)).to_bytes(7, "little")[:stem >> 56], len(texts_of[stem])
