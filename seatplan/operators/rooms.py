@@ -1,29 +1,27 @@
 """Reports that join schedule lines with the room inventory.
 
-Lines name rooms only by location text, so joins are on exact location. The
-inventory is small and bounded (one row per room), so it is broadcast after
-a size check; beyond the bound the same join runs as a shuffle join.
+Lines name rooms only by location text. Counts per room join on the exact
+text; finding the room that a text means, and knowing whether a room is taken,
+also accept texts that differ in case or blanks only. The joins carry no
+broadcast hints: Spark sees the inventory's size in its file and decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from seatplan.operators.cleaning import clean_schedule
+from heapq import heappop, heappush
 
-# Largest side the reports broadcast without measuring further.
-BROADCAST_ROWS = 200_000
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from seatplan.functions.columns import hall_of, ratio_pct, term_of
+from seatplan.operators.cleaning import clean_schedule, kept_expr, rule_exprs
+from seatplan.session import fresh_dir
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap even
-    when the side turns out to be large; a large side is left to a shuffle
-    join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def place_of(location: str | Column) -> Column:
+    """A location in lower case with single blanks: equal for texts that mean one room."""
+    text = F.col(location) if isinstance(location, str) else location
+    return F.lower(F.trim(F.regexp_replace(text, r"[ \t\n\x0B\f\r\u00A0]+", " ")))
 
 
 def room_per_location(rooms: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def sections_exceeding_room_seats(parsed: DataFrame, rooms: DataFrame) -> DataFr
     kept = clean_schedule(parsed, "fit").select(
         "file_name", "line_no", "location", "capacity", "enrolled"
     )
-    room = small_side(room_per_location(rooms).filter(F.col("seats").isNotNull()))
+    room = room_per_location(rooms).filter(F.col("seats").isNotNull())
     joined = kept.join(room.select("location", "room_id", "seats"), "location", "inner")
     return joined.filter(F.col("capacity") > F.col("seats")).select(
         "file_name", "line_no", "location", "room_id", "seats", "capacity", "enrolled"
@@ -64,80 +62,129 @@ def unscheduled_rooms_by_year(parsed: DataFrame, rooms: DataFrame) -> DataFrame:
     years = used.select("year").distinct()
     inventory = rooms.select("room_id", "location", "seats", "retired_year")
     in_service = F.col("retired_year").isNull() | (F.col("retired_year") >= F.col("year"))
-    grid = inventory.join(small_side(years), in_service, "inner")
+    grid = years.join(inventory, in_service, "inner")
     return grid.join(used, ["year", "location"], "left_anti").select(
         "year", "room_id", "location", "seats"
     )
 
 
+def room_of_each_location(parsed: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The inventory room each location text means: ``location, lines, match, room_id``.
+
+    ``match`` is 'exact', 'alike' (equal but for case and blanks) or 'none'. Of
+    several rooms the greatest room_id counts. Only lines with all 11 fields
+    are read, as a location may sit elsewhere in others.
+    """
+    texts = parsed.filter(F.col("n_fields") == 11).groupBy("location").agg(F.count(F.lit(1)).alias("lines"))
+    exact = rooms.groupBy("location").agg(F.max("room_id").alias("_exact"))
+    alike = rooms.groupBy(place_of("location").alias("_place")).agg(F.max("room_id").alias("_alike"))
+    found = texts.join(exact, "location", "left").withColumn("_place", place_of("location")).join(alike, "_place", "left")
+    match = F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_alike").isNotNull(), "alike").otherwise("none")
+    return found.select("location", "lines", match.alias("match"), F.coalesce("_exact", "_alike").alias("room_id"))
+
+
 UNDERUSED_SLACK = 15
+HOUR = ["year", "term", "time_slot"]
+NO_LIMIT = 2**31 - 1
+
+
+def _room_uses(parsed_with_value: DataFrame, slack: int) -> DataFrame:
+    """One row per section, hour and place, with the line that asks for a move, if any."""
+    enrolled, capacity = F.col("enrolled"), F.col("capacity").cast("long")
+    reason = F.when(enrolled > capacity, "overfilled").when(capacity - enrolled > slack, "underused")
+    number = F.substring_index("value", ",", 1)
+    wants = kept_expr("fit") & ~rule_exprs()["unknown_slot"] & (enrolled > 0) & reason.isNotNull()
+    line = F.struct("enrolled", "file_name", "line_no", "capacity", "semester", "time_slot", "location",
+                    reason.alias("reason"))
+    return (
+        parsed_with_value.filter("year IS NOT NULL AND location IS NOT NULL AND time_slot IS NOT NULL")
+        .groupBy(
+            "year", F.lower(term_of("semester")).alias("term"), "time_slot", place_of("location").alias("place"),
+            F.when(number != "", number).otherwise(F.concat_ws(":", "file_name", "line_no")).alias("section"),
+        )
+        .agg(F.max(F.when(wants, line)).alias("line"))
+    )
+
 
+def match_rooms(needs: list, rooms: list) -> list[tuple]:
+    """Seat as many sections as possible, each in a room of its own.
 
-def room_reassignment_plan(parsed: DataFrame, rooms: DataFrame, slack: int = UNDERUSED_SLACK) -> DataFrame:
+    ``needs`` holds (least, most, sections): so many sections take a room of
+    ``least`` to ``most`` seats. Going through the rooms by size, each goes to
+    the fitting section whose ``most`` is smallest, as that one runs out of
+    rooms first; no other choice seats more.
+    """
+    needs, waiting, placed = sorted(needs, reverse=True), [], []
+    for seats, room_id, location in sorted(rooms):
+        while needs and needs[-1][0] <= seats:
+            least, most, sections = needs.pop()
+            heappush(waiting, [most, least, sections, 0])
+        while waiting and waiting[0][0] < seats:
+            heappop(waiting)
+        if waiting:
+            need = waiting[0]
+            need[3] += 1
+            placed.append((need[1], need[0], need[3], seats, room_id, location))
+            if need[3] == need[2]:
+                heappop(waiting)
+    return placed
+
+
+def room_reassignment_plan(parsed_with_value: DataFrame, rooms: DataFrame, slack: int = UNDERUSED_SLACK) -> DataFrame:
     """Proposed room moves that raise seat utilization.
 
-    Movers are lines kept by profile fit that are over-filled (enrolled >
-    capacity) or under-used (more than ``slack`` empty seats). Candidate rooms
-    are rooms of the same hall, in service that year, with known seats, and
-    not used by any kept line in the same semester and time slot. Within each
-    (semester, time slot, hall) movers ranked by enrolled (largest first) are
-    paired with free rooms ranked by seats (largest first); a pair is proposed
-    when the room holds the class and changes the seats in the right
-    direction: more seats for an over-filled section, fewer for an under-used
-    one. Pairing by rank is an equi-join on (semester, slot, hall, rank), so
-    no group emits all mover-room pairs.
-
-    Output: file_name, line_no, semester, time_slot, hall, reason,
+    Over-filled sections (enrolled > capacity) move to a room that holds them,
+    under-used ones (more than ``slack`` empty seats) to a smaller room that
+    still does. A room is free if it is in service that year and no line at
+    all names it in that term and time slot, however the line spells it. Moves
+    stay within the hall. A section moves once, even if several lines list it;
+    a room takes one section; and within a hall, term and slot no plan could
+    move more sections. Sections without students or a known slot stay.
+
+    Sections of equal needs are counted before rooms are matched, so a matching
+    task sees the distinct needs and rooms of one hall and hour, not its lines.
+    The uses of rooms are stored first, so the lines are read once.
+
+    Output: file_name, line_no, section, semester, time_slot, hall, reason,
     from_location, to_location, to_room_id, enrolled, capacity, seats,
     utilization_before, utilization_after.
     """
-    kept = clean_schedule(parsed, "fit").filter(F.col("year").isNotNull())
-    cap = F.col("capacity").cast("long")
-    enr = F.col("enrolled").cast("long")
-    reason = F.when(enr > cap, F.lit("overfilled")).when(cap - enr > slack, F.lit("underused"))
-    movers = kept.select(
-        "file_name", "line_no", "semester", "time_slot", "hall", "year",
-        F.col("location").alias("from_location"), "enrolled", "capacity", reason.alias("reason"),
-    ).filter(F.col("reason").isNotNull())
-
-    used = kept.groupBy("semester", "time_slot", "location").agg(F.count(F.lit(1)).alias("_n"))
-    room = room_per_location(rooms).filter(F.col("seats").isNotNull())
-    groups = movers.groupBy("semester", "time_slot", "hall", "year").agg(F.count(F.lit(1)).alias("_m"))
-    candidates = groups.join(
-        small_side(room), groups["hall"] == room["building"], "inner"
-    ).filter(F.col("retired_year").isNull() | (F.col("retired_year") >= F.col("year")))
-    free = candidates.join(
-        used.select("semester", "time_slot", "location"),
-        ["semester", "time_slot", "location"],
-        "left_anti",
-    ).select("semester", "time_slot", "hall", "location", "room_id", "seats")
-
-    keys = ["semester", "time_slot", "hall"]
-    mover_rank = Window.partitionBy(*keys).orderBy(
-        F.col("enrolled").desc(), F.col("file_name"), F.col("line_no")
+    spark = parsed_with_value.sparkSession
+    folder = fresh_dir(spark, "room-uses")
+    _room_uses(parsed_with_value, slack).write.parquet(folder)
+    uses = spark.read.parquet(folder)
+
+    once = uses.filter("line IS NOT NULL").groupBy("year", "term", "section").agg(F.max("line").alias("line"))
+    movers = once.select(
+        "year", "term", "section", "line.*", hall_of(place_of("line.location")).alias("_hall"),
+        F.col("line.enrolled").alias("least"),
+        F.when(F.col("line.reason") == "underused", F.col("line.capacity") - 1).otherwise(NO_LIMIT).alias("most"),
+    )
+    group = [*HOUR, "_hall"]
+    needs = (
+        movers.groupBy(*group, "least", "most").agg(F.count(F.lit(1)).alias("sections"))
+        .groupBy(*group).agg(F.collect_list(F.struct("least", "most", "sections")).alias("needs"))
+    )
+    inventory = room_per_location(rooms).filter("seats IS NOT NULL").select(
+        "seats", "room_id", F.col("location").alias("to_location"), "retired_year",
+        place_of("location").alias("place"), hall_of(place_of("location")).alias("_hall"),
     )
-    room_rank = Window.partitionBy(*keys).orderBy(F.col("seats").desc(), F.col("room_id"))
-    # A mover can only pair with a free room of its hall, so ranks beyond the
-    # largest hall's room count never pair. Cutting the ranking there with a
-    # constant lets Spark keep the top movers of each group on every map
-    # partition before the shuffle, so a crowded semester, slot and hall never
-    # sends all its lines to one task.
-    most_rooms = room.groupBy("building").count().agg(F.max("count")).first()[0] or 0
-    ranked_movers = movers.withColumn("_rank", F.row_number().over(mover_rank)).filter(
-        F.col("_rank") <= F.lit(int(most_rooms))
+    free = (
+        needs.select(group).join(inventory, "_hall")
+        .filter("retired_year IS NULL OR retired_year >= year")
+        .join(uses.select(*HOUR, "place"), [*HOUR, "place"], "left_anti")
+        .groupBy(*group).agg(F.collect_list(F.struct("seats", "room_id", "to_location")).alias("rooms"))
     )
-    ranked_rooms = free.withColumn("_rank", F.row_number().over(room_rank))
-    paired = ranked_movers.join(ranked_rooms, [*keys, "_rank"], "inner")
-    fits = F.col("seats") >= F.col("enrolled")
-    better = F.when(F.col("reason") == "overfilled", F.col("seats") > F.col("capacity")).otherwise(
-        F.col("seats") < F.col("capacity")
+    matched = F.udf(
+        match_rooms,
+        "array<struct<least:int,most:int,nth:int,seats:int,to_room_id:bigint,to_location:string>>",
     )
-    plan = paired.filter(fits & better)
-    pct = lambda num, den: F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")) * 100.0
-    return plan.select(
-        "file_name", "line_no", "semester", "time_slot", "hall", "reason", "from_location",
-        F.col("location").alias("to_location"), F.col("room_id").alias("to_room_id"),
-        "enrolled", "capacity", "seats",
-        pct("enrolled", "capacity").alias("utilization_before"),
-        pct("enrolled", "seats").alias("utilization_after"),
+    places = needs.join(free, group).select(*group, F.inline(matched("needs", "rooms")))
+    equal_needs = Window.partitionBy(*group, "least", "most").orderBy("section")
+    moves = movers.withColumn("nth", F.row_number().over(equal_needs)).join(places, [*group, "least", "most", "nth"])
+    return moves.select(
+        "file_name", "line_no", "section", "semester", "time_slot", hall_of("to_location").alias("hall"), "reason",
+        F.col("location").alias("from_location"), "to_location", "to_room_id", "enrolled", "capacity", "seats",
+        ratio_pct("enrolled", "capacity").alias("utilization_before"),
+        ratio_pct("enrolled", "seats").alias("utilization_after"),
     )

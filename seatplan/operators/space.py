@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatplan.functions.columns import ratio_pct
 from seatplan.operators import trends
-from seatplan.operators.cleaning import clean_schedule
+from seatplan.operators.cleaning import clean_schedule, kept_expr
 
 UNDERUSED_SLACK = 15
 OVERFILLED_SLACK = 0
@@ -102,42 +103,30 @@ def hall_active_year_runs(parsed: DataFrame) -> DataFrame:
     return trends.active_year_runs(capacity_by_hall_year(parsed), "hall", "capacity")
 
 
-def hall_space_summary(parsed: DataFrame, utilization_by_hall: DataFrame) -> DataFrame:
+def hall_space_summary(parsed: DataFrame) -> DataFrame:
     """One row per hall combining its seats offered, own utilization, under-used
     and over-filled sections and idle slots; each part keeps its own profile.
 
-    The parts are small per-hall aggregates; they are unioned in long form and
-    folded with one group-by instead of a chain of outer joins.
+    All parts come from one aggregate per hall and time slot, so the lines are
+    read once. A hall that no part mentions has no row.
     """
-    seats = capacity_by_hall_year(parsed).groupBy("hall").agg(F.sum("capacity").alias("seats_offered"))
-    util = utilization_by_hall.select("hall", "utilization_pct")
-    under = underused_sections_by_hall(parsed).withColumnRenamed("sections", "underused_sections")
-    over = overfilled_sections_by_hall(parsed).withColumnRenamed("sections", "overfilled_sections")
-    idle = idle_hall_slots(parsed).groupBy("hall").agg(F.count(F.lit(1)).alias("idle_slots"))
-    cols = {
-        "seats_offered": "bigint",
-        "utilization_pct": "double",
-        "underused_sections": "bigint",
-        "overfilled_sections": "bigint",
-        "idle_slots": "bigint",
-    }
-
-    def widen(df: DataFrame) -> DataFrame:
-        return df.select(
-            "hall",
-            *[
-                (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-                for c, t in cols.items()
-            ],
-        )
-
-    long = widen(seats).unionByName(widen(util)).unionByName(widen(under))
-    long = long.unionByName(widen(over)).unionByName(widen(idle))
-    folded = long.groupBy("hall").agg(
-        F.max("seats_offered").alias("seats_offered"),
-        F.max("utilization_pct").alias("utilization_pct"),
-        F.coalesce(F.max("underused_sections"), F.lit(0)).alias("underused_sections"),
-        F.coalesce(F.max("overfilled_sections"), F.lit(0)).alias("overfilled_sections"),
-        F.coalesce(F.max("idle_slots"), F.lit(0)).alias("idle_slots"),
+    enrolled, capacity = F.col("enrolled").cast("long"), F.col("capacity").cast("long")
+    seated = lambda profile, what: F.sum(F.when(kept_expr(profile), what))
+    per_slot = parsed.groupBy("hall", "time_slot").agg(
+        seated("capacity", capacity).alias("seats_offered"),
+        seated("utilization", enrolled).alias("enrolled"),
+        seated("utilization", capacity).alias("capacity"),
+        seated("slot", enrolled).alias("in_slot"),
+        F.count_if(kept_expr("fit") & (capacity - enrolled > UNDERUSED_SLACK)).alias("underused_sections"),
+        F.count_if(kept_expr("fit") & (enrolled - capacity > OVERFILLED_SLACK)).alias("overfilled_sections"),
+    )
+    sums = ["seats_offered", "enrolled", "capacity", "underused_sections", "overfilled_sections"]
+    per_hall = per_slot.groupBy("hall").agg(
+        *[F.sum(c).alias(c) for c in sums], F.count_if(F.col("in_slot") == 0).alias("idle_slots")
+    )
+    return per_hall.filter(
+        "seats_offered IS NOT NULL OR capacity IS NOT NULL OR underused_sections + overfilled_sections + idle_slots > 0"
+    ).select(
+        "hall", "seats_offered", ratio_pct("enrolled", "capacity").alias("utilization_pct"),
+        "underused_sections", "overfilled_sections", "idle_slots",
     )
-    return folded

@@ -2,7 +2,8 @@
 
 ``tables_dir`` is a folder with one Parquet file per table (``section_lines``,
 ``enrollment_feed``, ``rooms``). Each function reads what it needs and
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+returns a DataFrame. Most are lazy; the jobs, streams, quarantined lines and
+events, and the room moves store tables first and so run Spark at once.
 """
 
 from __future__ import annotations
@@ -170,9 +171,7 @@ def hall_active_year_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hall_space_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parsed_schedule(spark, tables_dir)
-    by_hall = utilization.utilization_by_hall(utilization.totals_by_hall_semester(parsed))
-    return space.hall_space_summary(parsed, by_hall)
+    return space.hall_space_summary(parsed_schedule(spark, tables_dir))
 
 
 # Utilization
@@ -348,7 +347,15 @@ def room_reassignment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seatplan.operators import rooms
     from seatplan.sources.tables import read_rooms
 
-    return rooms.room_reassignment_plan(parsed_schedule(spark, tables_dir), read_rooms(spark, tables_dir))
+    lines = parsed_schedule(spark, tables_dir, keep_value=True)
+    return rooms.room_reassignment_plan(lines, read_rooms(spark, tables_dir))
+
+
+def room_of_each_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import rooms
+    from seatplan.sources.tables import read_rooms
+
+    return rooms.room_of_each_location(parsed_schedule(spark, tables_dir), read_rooms(spark, tables_dir))
 
 
 # Registration feed

@@ -2,20 +2,25 @@
 
 Approximate summaries must stay within their stated error of the exact
 values; rendered report text must equal a plain-Python rendering of the
-rows it comes from; proposed room moves must equal an exhaustive pandas
-pairing; the reconciliation must equal a per-section recount.
+rows it comes from; proposed room moves must be possible and leave no room
+free that a section could use; the reconciliation must equal a per-section
+recount.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import random
+import re
+from collections import defaultdict
 
 import pandas as pd
 import pytest
 
 from compare import duck
 from seatplan import queries as q
+from seatplan.operators.rooms import match_rooms
 from seatplan.sqlref import over_schedule_views as kept_sql
 from seatplan.sqlref import reference_sql
 
@@ -136,45 +141,74 @@ def test_feed_reconciliation_matches_recount(spark, tables):
         assert row["status"] == status, nbr
 
 
-def _plan_by_brute_force(con, slack: int = 15) -> list[tuple]:
-    kept = con.execute(kept_sql(
-        "SELECT file_name, line_no, semester, time_slot, hall, year, location, enrolled, capacity "
-        "FROM kept WHERE profile = 'fit' AND year IS NOT NULL"
+def _place(text: str) -> str:
+    return re.sub("[ \t\n\x0b\f\r\u00a0]+", " ", text).strip(" ").lower()
+
+
+def test_room_moves_are_possible_and_complete(spark, tables):
+    """No section moves twice, no room is taken twice or in use, and no fitting room stays free."""
+    moves = q.room_reassignment_plan(spark, tables).toPandas()
+    con = duck(tables)
+    lines = con.execute(kept_sql(
+        "SELECT split_part(value, ',', 1) AS section, o.* FROM outcomes o WHERE profile = 'fit' "
+        "AND year IS NOT NULL AND location IS NOT NULL AND time_slot IS NOT NULL"
     )).df()
+    lines["term"] = lines["semester"].map(lambda s: re.split("[ \t\n\x0b\f\r]+", s)[0].lower())
+    lines["place"] = lines["location"].map(_place)
+    taken = set(zip(lines["year"], lines["term"], lines["time_slot"], lines["place"]))
+    where = lines.set_index(["file_name", "line_no"])[["year", "term"]]
+    where = where[~where.index.duplicated()]
+    moves = moves.join(where, on=["file_name", "line_no"])
+
+    assert not moves.duplicated(["year", "term", "section"]).any()
+    assert not moves.duplicated(["year", "term", "time_slot", "to_room_id"]).any()
+    new = set(zip(moves["year"], moves["term"], moves["time_slot"], moves["to_location"].map(_place)))
+    assert not new & taken
+    assert not moves["time_slot"].str.contains("Unknown").any()
+    assert (moves["seats"] >= moves["enrolled"]).all()
+    under = moves["reason"] == "underused"
+    assert (moves["seats"] < moves["capacity"])[under].all() and (moves["enrolled"] > moves["capacity"])[~under].all()
+
     rooms = con.execute("SELECT * FROM rooms").df()
-    rooms = rooms.sort_values("room_id").groupby("location", as_index=False).last()
-    rooms = rooms[rooms["seats"].notna()]
-    used = set(zip(kept["semester"], kept["time_slot"], kept["location"]))
-    kept["reason"] = None
-    kept.loc[kept["capacity"] - kept["enrolled"] > slack, "reason"] = "underused"
-    kept.loc[kept["enrolled"] > kept["capacity"], "reason"] = "overfilled"
-    movers = kept[kept["reason"].notna()]
-    out = []
-    for (sem, slot, hall), group in movers.groupby(["semester", "time_slot", "hall"], dropna=False):
-        years = set(group["year"])
-        assert len(years) == 1
-        year = years.pop()
-        free = rooms[(rooms["building"] == hall)
-                     & (rooms["retired_year"].isna() | (rooms["retired_year"] >= year))]
-        free = free.loc[free["location"].map(lambda loc: (sem, slot, loc) not in used).astype(bool)]
-        free = free.sort_values(["seats", "room_id"], ascending=[False, True])
-        ranked = group.sort_values(["enrolled", "file_name", "line_no"], ascending=[False, True, True])
-        for (_, m), (_, r) in zip(ranked.iterrows(), free.iterrows()):
-            better = r["seats"] > m["capacity"] if m["reason"] == "overfilled" else r["seats"] < m["capacity"]
-            if r["seats"] >= m["enrolled"] and better:
-                out.append((m["file_name"], int(m["line_no"]), m["location"], r["location"],
-                            int(r["room_id"]), m["reason"]))
-    return sorted(out)
-
-
-def test_room_reassignment_plan_matches_brute_force(spark, tables):
-    got = q.room_reassignment_plan(spark, tables).collect()
-    mine = sorted((r["file_name"], r["line_no"], r["from_location"], r["to_location"],
-                   r["to_room_id"], r["reason"]) for r in got)
-    assert mine == _plan_by_brute_force(duck(tables))
-    for r in got:
-        assert r["seats"] >= r["enrolled"]
-        assert math.isclose(r["utilization_after"], 100.0 * r["enrolled"] / r["seats"])
+    rooms = rooms.loc[rooms.groupby("location")["room_id"].idxmax()].dropna(subset=["seats"])
+    by_hall = defaultdict(list)
+    for r in rooms.itertuples():
+        by_hall[_place(r.location).split(" ")[0]].append((_place(r.location), r.seats, r.retired_year))
+    moved = set(zip(moves["year"], moves["term"], moves["section"]))
+    want = lines[(lines["outcome"] == "kept") & ~lines["time_slot"].str.contains("Unknown") & (lines["enrolled"] > 0)
+                 & ((lines["enrolled"] > lines["capacity"]) | (lines["capacity"] - lines["enrolled"] > 15))]
+    want = want.sort_values(["enrolled", "file_name", "line_no"]).groupby(["year", "term", "section"]).tail(1)
+    blocked = taken | new
+    for m in want.itertuples():
+        if m.section and (m.year, m.term, m.section) not in moved:
+            for place, seats, retired in by_hall[m.place.split(" ")[0]]:
+                free = (m.year, m.term, m.time_slot, place) not in blocked
+                in_service = pd.isna(retired) or retired >= m.year
+                fits = seats >= m.enrolled and (m.enrolled > m.capacity or seats < m.capacity)
+                assert not (free and in_service and fits), (m, place)
+
+
+def test_matching_seats_as_many_sections_as_any_plan():
+    rng = random.Random(7)
+    for _ in range(300):
+        rooms = [(rng.randint(1, 9), i, str(i)) for i in range(rng.randint(0, 5))]
+        spans = {(a, a + rng.randint(0, 5)) for a in (rng.randint(1, 9) for _ in range(3))}
+        needs = [(a, b, rng.randint(1, 2)) for a, b in spans]
+        each = [(a, b) for a, b, n in needs for _ in range(n)]
+
+        def best(i: int, left: frozenset) -> int:
+            if i == len(each):
+                return 0
+            fits = [r for r in left if each[i][0] <= r[0] <= each[i][1]]
+            return max([best(i + 1, left), *(1 + best(i + 1, left - {r}) for r in fits)])
+
+        placed = match_rooms(needs, rooms)
+        assert len(placed) == len({p[4] for p in placed}) == best(0, frozenset(rooms))
+
+
+def test_hall_summary_reads_the_lines_once(spark, tables):
+    plan = q.hall_space_summary(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
 
 
 def test_suite_writes_what_the_single_jobs_write(spark, tables, tmp_path):
