@@ -1,13 +1,14 @@
 """Command line: run the schedule suite or write one report.
 
     python -m seatplan list
-    python -m seatplan suite  TABLES_DIR OUT_ROOT
+    python -m seatplan suite  TABLES_DIR OUT_ROOT [--float32]
     python -m seatplan report NAME TABLES_DIR OUT_DIR
 
 Run it under ``spark-submit`` to use a cluster; the session comes from the
 submit configuration. ``TABLES_DIR`` holds ``section_lines.parquet`` and,
 for the feed and room reports, ``enrollment_feed.parquet`` and
-``rooms.parquet``. Outputs are written to new folders only.
+``rooms.parquet``; the suite also takes a folder of text exports. With
+``--float32`` its ratios are rounded in single precision. Outputs are written to new folders only.
 """
 
 from __future__ import annotations
@@ -45,10 +46,10 @@ def main(argv: list[str]) -> int:
     spark = SparkSession.builder.appName("seatplan").getOrCreate()
     if argv[0] == "suite":
         from seatplan.plans.jobs import schedule_suite_run
-        from seatplan.sources.tables import read_section_lines
+        from seatplan.sources.tables import read_exports
 
         tables_dir, root = argv[1], argv[2]
-        schedule_suite_run(spark, read_section_lines(spark, tables_dir), root).show(20, False)
+        schedule_suite_run(spark, read_exports(spark, tables_dir), root, "--float32" in argv).show(20, False)
         return 0
     name, tables_dir, out = argv[1], argv[2], argv[3]
     if name not in report_names():

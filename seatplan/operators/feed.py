@@ -61,30 +61,47 @@ def feed_current_sections(feed: DataFrame) -> DataFrame:
     return states.filter(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
 
 
-def feed_section_history(feed: DataFrame) -> DataFrame:
-    """Each distinct event with the span it was valid: valid_to is the next
-    event's time for the section, null for the last.
+STATE_OF_SPAN = ["event_id", "class_nbr", "op", "status", "enrolled", "capacity", "location", "valid_from"]
+
+
+def _with_spans(states: DataFrame) -> DataFrame:
+    """Ends each state where the section's next one starts.
 
     The next event is found in two levels so a busy section is not one task:
     within (class_nbr, event day) by a window, and across days from a small
     per-day table of each section's first event."""
-    events = distinct_events(feed).withColumn("_day", F.to_date("event_time"))
-    order = F.struct("event_time", "event_id")
-    in_day = Window.partitionBy("class_nbr", "_day").orderBy("event_time", "event_id")
-    local = events.withColumn("_next", F.lead(order).over(in_day))
-    firsts = events.groupBy("class_nbr", "_day").agg(F.min(order).alias("_first"))
+    days = states.withColumn("_day", F.to_date("valid_from"))
+    order = F.struct("valid_from", "event_id")
+    in_day = Window.partitionBy("class_nbr", "_day").orderBy("valid_from", "event_id")
+    local = days.withColumn("_next", F.lead(order).over(in_day))
+    firsts = days.groupBy("class_nbr", "_day").agg(F.min(order).alias("_first"))
     by_day = Window.partitionBy("class_nbr").orderBy("_day")
     carry = firsts.select("class_nbr", "_day", F.lead("_first").over(by_day).alias("_next_day"))
-    joined = local.join(carry, ["class_nbr", "_day"], "left")
     nxt = F.coalesce(F.col("_next"), F.col("_next_day"))
-    return joined.select(
-        "event_id", "class_nbr", "op", "status", "enrolled", "capacity", "location",
-        F.col("event_time").alias("valid_from"),
-        nxt["event_time"].alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+    return local.join(carry, ["class_nbr", "_day"], "left").select(
+        *STATE_OF_SPAN, nxt["valid_from"].alias("valid_to"), nxt.isNull().alias("is_current")
     )
 
 
+def feed_section_history(feed: DataFrame) -> DataFrame:
+    """Each distinct event with the span it was valid: valid_to is the next
+    event's time for the section, null for the last."""
+    return _with_spans(distinct_events(feed).withColumnRenamed("event_time", "valid_from").select(STATE_OF_SPAN))
+
+
+def extended_history(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """``history`` with the feed's new events, as if built from all events at once.
+
+    Events it already holds change nothing. Spans are worked out anew only for
+    sections with new events, so late events split the span they fall in."""
+    events = distinct_events(feed).withColumnRenamed("event_time", "valid_from").select(STATE_OF_SPAN)
+    new = events.join(history.select("event_id"), "event_id", "left_anti")
+    touched = new.select("class_nbr").distinct()
+    reopened = history.join(touched, "class_nbr", "left_semi").select(STATE_OF_SPAN)
+    unchanged = history.join(touched, "class_nbr", "left_anti")
+    return unchanged.unionByName(_with_spans(reopened.unionByName(new))).select(history.columns)
+
+
 def feed_late_events(feed: DataFrame, allowed_delay: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Distinct events that arrived more than ``allowed_delay`` after they happened."""
     limit_us = int(allowed_delay.total_seconds() * 1_000_000)

@@ -263,9 +263,10 @@ def idle_halls_job(spark: SparkSession, lines: DataFrame, root: str,
 
 
 def utilization_reports_job(spark: SparkSession, lines: DataFrame, root: str,
-                            shared: DataFrame | None = None) -> JobRun:
+                            shared: DataFrame | None = None, float32: bool = False) -> JobRun:
     """One scan to hall-semester totals, then four utilization reports and
-    the hall utilization changes with running extremes."""
+    the hall utilization changes with running extremes. ``float32`` rounds
+    ratios in single precision, to compare with older printed reports."""
     from seatplan.operators import utilization as u
 
     job = _Job(spark, root, "utilization_reports")
@@ -277,16 +278,16 @@ def utilization_reports_job(spark: SparkSession, lines: DataFrame, root: str,
         job.audit(counts)
         key = _key(F.col("hall"), "_", F.col("semester"))
         job.report("totals_by_hall_semester", totals, key, [F.col("enrolled"), F.col("capacity")], [key])
-        by_year = u.cumulative_utilization_by_year(totals)
+        by_year = u.cumulative_utilization_by_year(totals, float32)
         job.report("cumulative_utilization_by_year", by_year, F.col("year"),
                    [F.col("utilization_pct")], [F.col("year").cast("string")])
-        by_hall = u.cumulative_utilization_by_hall(totals)
+        by_hall = u.cumulative_utilization_by_hall(totals, float32)
         job.report("cumulative_utilization_by_hall", by_hall, F.col("hall"),
                    [F.col("utilization_pct")], [F.col("hall")])
-        hall_year = u.utilization_by_hall_year(totals)
+        hall_year = u.utilization_by_hall_year(totals, float32)
         hy_key = _key(F.col("hall"), "_", F.col("year"))
         job.report("utilization_by_hall_year", hall_year, hy_key, [F.col("utilization_pct")], [hy_key])
-        running = u.hall_utilization_running_extremes(totals)
+        running = u.hall_utilization_running_extremes(totals, float32)
         result = job.table("hall_utilization_running_extremes", running)
         job.lines("hall_utilization_running_extremes", extremes_report_lines(result, "hall_utilization"))
         job.run.result = result
@@ -358,20 +359,22 @@ ALL_JOBS = (
 )
 
 
-def schedule_suite_run(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+def schedule_suite_run(spark: SparkSession, lines: DataFrame, root: str, float32: bool = False) -> DataFrame:
     """Runs the seven jobs over one set of lines into one output root and
     returns ``report, rows`` for the fifteen reports. A failing job raises,
     failing the run; existing report folders are never overwritten.
 
     The raw lines are scanned and parsed once for all seven jobs: one shared
     aggregate holds every job's classified totals (see ``suite_aggregate``).
+    ``float32`` is passed on to the utilization reports.
     """
+    options = {utilization_reports_job: {"float32": float32}}
     shared = suite_aggregate(lines, {
         "underused_sections": underused_condition(),
         "overfilled_sections": overfilled_condition(),
     })
     try:
-        runs = [job(spark, lines, root, shared=shared) for job in ALL_JOBS]
+        runs = [job(spark, lines, root, shared=shared, **options.get(job, {})) for job in ALL_JOBS]
     finally:
         shared.unpersist()
     counts = []

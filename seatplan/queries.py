@@ -3,7 +3,7 @@
 ``tables_dir`` is a folder with one Parquet file per table (``section_lines``,
 ``enrollment_feed``, ``rooms``). Each function reads what it needs and
 returns a DataFrame. Most are lazy; the jobs, streams, quarantined lines and
-events, and the room moves store tables first and so run Spark at once.
+events, the section history and the room moves store tables first and so run Spark at once.
 """
 
 from __future__ import annotations
@@ -374,9 +374,9 @@ def feed_current_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_section_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from seatplan.operators import feed
+    from seatplan.plans.history import extend_section_history
 
-    return feed.feed_section_history(_feed(spark, tables_dir))
+    return extend_section_history(_feed(spark, tables_dir), fresh_dir(spark, "section-history"))
 
 
 def feed_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,8 +35,10 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def new_version_id() -> str:
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def new_version_id(newest: str | None) -> str:
+    """A version id that sorts after the folder ``newest``, even if the clock was set back."""
+    number = max(int(time.time() * 1000), _batch_of(newest) + 1 if newest else 0)
+    return f"{number:015d}-{uuid.uuid4().hex[:8]}"
 
 
 def batch_version_id(batch_id: int) -> str:
@@ -48,7 +50,8 @@ def batch_version_id(batch_id: int) -> str:
 def write_version(df: DataFrame, table: str, partition_by: list[str] | None = None,
                   version_id: str | None = None) -> str:
     """Writes ``df`` as a new complete version of ``table``; returns its folder."""
-    folder = f"{table.rstrip('/')}/{VERSION_PREFIX}{version_id or new_version_id()}"
+    version_id = version_id or new_version_id(current_version(df.sparkSession, table))
+    folder = f"{table.rstrip('/')}/{VERSION_PREFIX}{version_id}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatplan.sources.storage import exists
+
 SECTION_LINES_SCHEMA = T.StructType(
     [
         T.StructField("value", T.StringType()),
@@ -51,8 +53,15 @@ def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` is null here. Store exports as ``section_lines`` Parquet
     when line numbers matter.
     """
-    return spark.read.text(path).select(
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value"),
         F.input_file_name().alias("file_name"),
         F.lit(None).cast("long").alias("line_no"),
     )
+
+
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Schedule lines of a tables folder or, where it has no ``section_lines``
+    table, of a folder of text exports at any depth."""
+    stored = exists(spark, table_path(path, "section_lines"))
+    return read_section_lines(spark, path) if stored else read_export_text(spark, path)

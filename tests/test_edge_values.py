@@ -10,9 +10,13 @@ from seatplan import queries as q
 from seatplan.functions.columns import strict_int
 from seatplan.operators import trends
 from seatplan.operators.bookings import instructor_load_by_term
-from seatplan.operators.feed import registration_activity_by_day
+from seatplan.operators.feed import feed_section_history, registration_activity_by_day
 from seatplan.operators.parsing import parse_schedule_lines
+from seatplan.plans.history import extend_section_history
+from seatplan.plans.jobs import schedule_suite_run
+from seatplan.sources import storage
 from seatplan.sources.reports import read_typed_report
+from seatplan.sources.tables import read_exports
 from seatplan.streaming.schedule import streaming_enrollment_by_year
 
 
@@ -75,3 +79,33 @@ def test_rejected_rows_are_stored(spark, built_dir):
     for report in (q.rejected_schedule_lines, q.feed_event_validation):
         files = report(spark, built_dir).inputFiles()
         assert files and all(os.path.exists(f.removeprefix("file:").replace("///", "/")) for f in files)
+
+
+def test_history_extended_in_steps_equals_history_built_at_once(spark, tables_root, tmp_path):
+    feed = spark.read.parquet(os.path.join(tables_root, "sf0.001", "enrollment_feed.parquet"))
+    table = str(tmp_path / "history")
+    for part in ("event_id % 3 = 0", "event_id % 3 < 2", "true", "true"):  # late, repeated and no new events
+        got = extend_section_history(feed.filter(part), table)
+    want = feed_section_history(feed)
+    assert got.columns == want.columns and got.count() == want.count()
+    assert got.exceptAll(want).isEmpty()
+
+
+def test_the_newest_version_counts_when_the_clock_is_set_back(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    for now, rows in ((2000.0, 1), (1000.0, 2), (1000.0, 3)):
+        monkeypatch.setattr(storage.time, "time", lambda: now)
+        storage.write_version(spark.range(rows), table)
+        assert storage.read_current(spark, table).count() == rows
+
+
+def test_suite_reads_text_exports_and_prints_single_precision(spark, tmp_path):
+    lines = ["1,250LEC,Logic,Fall 2015,CSE,Elm 1,MWF,9:00AM,Ada,30,50", "", "2,251LEC,Sets,Fall 2016,CSE,Elm 1,MWF,9:00AM,Ada,9,40"]
+    for i, line in enumerate(lines):
+        (tmp_path / "in" / str(i)).mkdir(parents=True)
+        (tmp_path / "in" / str(i) / "a.csv").write_text(line + "\n")
+    root = str(tmp_path / "out")
+    reports = schedule_suite_run(spark, read_exports(spark, str(tmp_path / "in")), root, float32=True)
+    assert reports.count() == 15
+    by_year = spark.read.text(f"{root}/reports/utilization_by_hall_year").collect()
+    assert by_year[0][0] == "Elm_2015\t60.000004"
