@@ -16,29 +16,27 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
-from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 2048
 END_ID = 0
-BLANK_RUN = 20_000
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-# How byte-level BPE vocabularies of this kind split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def whole_tokenizer(tokenizer_json: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+# How byte-level BPE vocabularies of this kind split a text into words, but for one rule:
+# the last blank of a run belongs to the word after it. Texts are cut there beforehand, as
+# a pattern without lookahead is faster and has no trouble with very long runs.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+BLANK = r"[^\S\x1c-\x1f]"  # Python also counts four control characters as blanks
+LAST_BLANK = re.compile(rf"(?<={BLANK})(?={BLANK}[\S\x1c-\x1f])")
+BLANK_RUN = r"[\s\x0b\x{85}\p{Z}]{2}"  # the same blanks, as Arrow's patterns write them
 
 
 @lru_cache(maxsize=2)
@@ -59,14 +57,11 @@ def byte_bpe(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(text: str, tokenizer_json: str) -> np.ndarray:
-    """A text's ids and the end mark."""
-    if len(text) > BLANK_RUN and re.search(rf"\s{{{BLANK_RUN}}}", text):
-        # Such a run exhausts the stack of the fast encoder.
-        ids = whole_tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
-    else:
-        ids = byte_bpe(tokenizer_json).encode_ordinary(text)
-    return np.array([*ids, END_ID], "<u4")
+def token_ids(text: str, tokenizer_json: str, blank_runs: bool = True) -> np.ndarray:
+    """A text's ids and the end mark. Texts known to hold no two blanks in a row need no cutting."""
+    encode = byte_bpe(tokenizer_json).encode_ordinary
+    ids = [i for part in LAST_BLANK.split(text) for i in encode(part)] if blank_runs else encode(text)
+    return np.frombuffer(struct.pack(f"<{len(ids) + 1}I", *ids, END_ID), "<u4")
 
 
 class FirstFit:
@@ -156,8 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENC
     dealt = (docs.select("doc_id", "text", F.pmod(mixed, F.lit(groups)).alias("part"))
              .repartition("part").sortWithinPartitions("part"))
 
-    def pack_group(part: int, ids: list, texts: list) -> Iterator[pa.RecordBatch]:
-        tokens = [token_ids(t or "", tokenizer_json) for t in texts]
+    def pack_group(part: int, ids: list, tokens: list) -> Iterator[pa.RecordBatch]:
         rows = [(ids[doc], start, n, tokens[doc][start:start + n].tobytes(), len(tokens[doc]),
                  (part << 32) + number, offset)
                 for number, sequence in enumerate(pack([len(t) for t in tokens], capacity))
@@ -172,16 +166,17 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENC
     names = ["doc_id", *(c.split()[0] for c in PIECES.split(", "))]
 
     def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, ids, texts = None, [], []
+        part, ids, tokens = None, [], []
         for batch in batches:
-            for doc_id, text, of in zip(*(c.to_pylist() for c in batch.columns)):
+            runs = pc.match_substring_regex(batch.column(1), BLANK_RUN)
+            for doc_id, text, of, blank_runs in zip(*(c.to_pylist() for c in (*batch.columns, runs))):
                 if of != part:
                     if ids:
-                        yield from pack_group(part, ids, texts)
-                    part, ids, texts = of, [], []
+                        yield from pack_group(part, ids, tokens)
+                    part, ids, tokens = of, [], []
                 ids.append(doc_id)
-                texts.append(text)
+                tokens.append(token_ids(text or "", tokenizer_json, blank_runs))
         if ids:
-            yield from pack_group(part, ids, texts)
+            yield from pack_group(part, ids, tokens)
 
     return dealt.mapInArrow(pack_groups, f"doc_id {kind}, {PIECES}")

@@ -10,6 +10,7 @@ import gzip
 import hashlib
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 from urllib.parse import quote
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from seatplan.llm import (fingerprints, language, mixing, near_dedup, packing, quality, repetition, secrets,
                           toxicity, warc)
@@ -118,10 +120,17 @@ def test_pack_uses_every_token_once_without_padding():
 
 def test_packed_ids_equal_the_tokenizer(spark):
     texts = ["It's 3 o'clock,   isn't it?\n\n Yes", "<|endoftext|> as text", "日本語 🙂 é", None, " " * 30_000 + "x"]
-    tokenizer = packing.whole_tokenizer(tokenizer_json())
+    rng = random.Random(5)
+    blanks = [" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "a", "'s", "7", "é", "!"]
+    texts += ["".join(rng.choices(blanks, k=rng.randint(1, 12))) for _ in range(1000)]
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(documents(spark, texts), tokenizer_json()).orderBy("doc_id", "start").collect()
+    ids_of = defaultdict(list)
+    for p in pieces:
+        ids_of[p.doc_id].append(bytes(p.ids))
     for i, text in enumerate(texts):
-        ids = b"".join(bytes(p.ids) for p in pieces if p.doc_id == i)
+        ids = b"".join(ids_of[i])
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
