@@ -7,7 +7,7 @@ one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatplan.functions.columns import token
@@ -32,9 +32,9 @@ def room_double_bookings(parsed_with_value: DataFrame) -> DataFrame:
     class_nbr, lines, sections`` (lines of that section in the group,
     distinct sections in the group).
 
-    Sections are counted after collapsing to one row per (group, section),
-    so a crowded group is pre-aggregated on every partition; the group
-    total joins back on the group key, never emitting pairs of sections.
+    Lines collapse to one row per (group, section) on every partition before
+    the shuffle; a window then counts those rows per group, so the lines are
+    scanned once and no pairs of sections are formed.
     """
     kept = clean_schedule(parsed_with_value, "utilization").filter(token("location", 1) != "")
     fields = split_fields("value")
@@ -43,9 +43,8 @@ def room_double_bookings(parsed_with_value: DataFrame) -> DataFrame:
     ).filter(F.col("days").isNotNull() & (F.col("days") != ""))
     group = ["semester", "location", "days", "time_slot"]
     per_section = rows.groupBy(*group, "class_nbr").agg(F.count(F.lit(1)).alias("lines"))
-    per_group = per_section.groupBy(*group).agg(F.count(F.lit(1)).alias("sections"))
-    conflicts = per_group.filter(F.col("sections") >= 2)
-    return per_section.join(conflicts, group, "inner").select(
+    sections = F.count(F.lit(1)).over(Window.partitionBy(*group))
+    return per_section.withColumn("sections", sections).filter("sections >= 2").select(
         *group, "class_nbr", "lines", "sections"
     )
 

@@ -231,3 +231,8 @@ def test_suite_writes_what_the_single_jobs_write(spark, tables, tmp_path):
             assert sorted(r[0] for r in got) == sorted(r[0] for r in want), audit
     with pytest.raises(Exception):
         jobs.schedule_suite_run(spark, lines, suite_root)
+
+
+def test_double_bookings_read_the_lines_once(spark, built_dir):
+    plan = q.room_double_bookings(spark, built_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
