@@ -38,25 +38,35 @@ def year_over_year(
     ``entity?, from_year, to_year, pair_label, delta``. A missing year gives
     no pair on either side; zero deltas are kept. ``pair_label`` is
     '<entity><sep><y> - <entity><sep><y+1>' or '<y> - <y+1>'.
+
+    ``series`` holds one row per entity and year. Each row takes part in two
+    pairs, as the earlier and as the later year, so it is read once and not
+    joined with itself.
     """
     keys = [entity] if entity else []
-    a = series.select(*keys, F.col(year).alias("from_year"), F.col(value).alias("_a"))
-    b = series.select(
-        *[F.col(k).alias(f"_b_{k}") for k in keys],
-        F.col(year).alias("to_year"),
-        F.col(value).alias("_b"),
-    )
-    cond = [F.col("from_year").cast("long") + 1 == F.col("to_year").cast("long")]
-    cond += [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
-    joined = a.join(b, cond, "inner")
-    return joined.select(
+    y = F.col(year).cast("long")
+    sides = series.filter(F.col(year).isNotNull()).select(*keys, F.inline(F.array(
+        F.struct(y.alias("_from"), F.lit(False).alias("_later"), F.col(value).alias("_value")),
+        F.struct((y - 1).alias("_from"), F.lit(True).alias("_later"), F.col(value).alias("_value")),
+    )))
+    pairs = sides.groupBy(*keys, "_from").agg(
+        F.count(F.lit(1)).alias("_sides"),
+        (F.max(F.when(F.col("_later"), F.col("_value"))) - F.max(F.when(~F.col("_later"), F.col("_value")))).alias("delta"),
+    ).filter("_sides = 2")
+    year_type = series.schema[year].dataType
+    return pairs.select(
+        *keys,
+        F.col("_from").cast(year_type).alias("from_year"),
+        (F.col("_from") + 1).cast(year_type).alias("to_year"),
+        "delta",
+    ).select(
         *keys,
         "from_year",
         "to_year",
         pair_label(
             entity_year_key(entity, "from_year", sep), entity_year_key(entity, "to_year", sep)
         ).alias("pair_label"),
-        (F.col("_b") - F.col("_a")).alias("delta"),
+        "delta",
     )
 
 
