@@ -5,8 +5,8 @@ key), ``access`` (a cloud access key id) and ``hex`` (a long hexadecimal
 string). A text is searched as it stands first. Then a worklist unwraps what
 looks encoded: percent escapes, Unicode escapes, and base64, which may hold
 compressed data. Each new layer is searched and unwrapped in turn until
-nothing new appears; a layer that was seen before is not entered again, which
-also ends cycles. A find in a layer is reported at the place in the original
+nothing new appears; a layer that was seen before at the same place is not
+entered again, which also ends cycles. A find in a layer is reported at the place in the original
 text that it was decoded from.
 
 Spans count code points, with the end excluded. A null or empty text has none.
@@ -149,13 +149,14 @@ def find_all(text: str) -> tuple[list[Span], list[Span]]:
     if not WRAPPED.search(text.encode("utf-8", "surrogatepass")):
         return plain, plain
     places = np.arange(len(text) + 1)
-    work, seen, spans = [Layer(text, places[:-1], places[1:])], {text}, set(plain)
+    work, seen, spans = [Layer(text, places[:-1], places[1:])], {(text, 0, len(text))}, set(plain)
     while work:
         layer = work.pop()
         for unwrap in (_percent, _unicode, _base64):
             for inner in unwrap(layer):
-                if inner.text not in seen:
-                    seen.add(inner.text)
+                place = inner.text, int(inner.starts[0]), int(inner.ends[-1])
+                if place not in seen:
+                    seen.add(place)
                     spans.update((kind, int(inner.starts[a]), int(inner.ends[b - 1])) for kind, a, b in find(inner.text))
                     work.append(inner)
     return plain, in_order(spans)

@@ -153,6 +153,14 @@ def test_wrapped_secrets_are_found_in_place(wrap):
     assert clean.startswith("é before [secret]") and secrets.find_all(clean)[1] == []
 
 
+@pytest.mark.parametrize("wrap", [lambda s: base64.b64encode(s.encode()).decode(), lambda s: quote(s, safe="")])
+def test_each_copy_of_a_wrapped_secret_is_found(wrap):
+    copy = wrap(SECRET)
+    found = secrets.find_all(text := f"{copy} and {copy}")[1]
+    assert len(found) == 2 and secrets.redact(text, found).count("[secret]") == 2
+    assert found[1][1] - found[0][1] == len(copy) + len(" and ")
+
+
 def test_plain_secrets():
     text = "Token: short API_KEY='abcdef' AKIA" + "A" * 16 + " " + "0f" * 12 + " AKIASHORT"
     assert [(k, text[a:b]) for k, a, b in secrets.find(text)] == [
