@@ -20,6 +20,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORDS = ("passw", "secret", "token", "api")
 PERCENT = re.compile(r"(?:[A-Za-z0-9_.~+-]*%[0-9A-Fa-f]{2})+[A-Za-z0-9_.~+-]*")
+ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+")
+PADDING = re.compile("={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 WRAPPED = re.compile(rb"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}")
 INFLATED_LIMIT = 8 << 20
 
@@ -79,8 +84,43 @@ def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Layer | No
     return Layer(text, starts[heads], ends[np.append(heads[1:], len(raw)) - 1])
 
 
+def _resolved(layer: Layer, escapes: list[tuple[int, int, str]]) -> Iterator[Layer]:
+    """The whole layer with its escapes resolved, so that finds may span escaped and plain parts.
+
+    ``escapes`` are the start, end and character of each, in order.
+    """
+    if not escapes:
+        return
+    starts, ends, _ = zip(*escapes)
+    starts, ends = np.array(starts), np.array(ends)
+    last, inside = np.arange(len(layer.text)), np.zeros(len(layer.text) + 1, np.int64)
+    last[starts] = ends - 1
+    inside[starts + 1] += 1
+    inside[ends] -= 1
+    first = np.flatnonzero(np.cumsum(inside[:-1]) == 0)
+    out, done = [], 0
+    for start, end, char in escapes:
+        out += [layer.text[done:start], char]
+        done = end
+    yield Layer("".join([*out, layer.text[done:]]), layer.starts[first], layer.ends[last[first]])
+
+
 def _percent(layer: Layer) -> Iterator[Layer]:
-    for m in PERCENT.finditer(layer.text) if "%" in layer.text else ():
+    """The layer with its percent escapes resolved, and each escaped run by itself.
+
+    A run by itself shows where base64 begins that follows a slash.
+    """
+    if "%" not in layer.text:
+        return
+    escapes = []
+    for m in ESCAPED_BYTES.finditer(layer.text):
+        at = m.start()
+        for char in bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "surrogateescape"):
+            end = at + 3 * len(char.encode("utf-8", "surrogateescape"))
+            escapes.append((at, end, char))
+            at = end
+    yield from _resolved(layer, escapes)
+    for m in PERCENT.finditer(layer.text):
         data, at = bytearray(), []
         i = m.start()
         while i < m.end():
@@ -95,18 +135,7 @@ def _percent(layer: Layer) -> Iterator[Layer]:
 
 
 def _unicode(layer: Layer) -> Iterator[Layer]:
-    """The whole layer with its escapes resolved, so that finds may span escaped and plain parts."""
-    out, first, last, done = [], [], [], 0
-    for m in UNICODE.finditer(layer.text):
-        out += [layer.text[done:m.start()], chr(int(m[0][2:], 16))]
-        first += [*range(done, m.start()), m.start()]
-        last += [*range(done, m.start()), m.end() - 1]
-        done = m.end()
-    if done:
-        out.append(layer.text[done:])
-        first += range(done, len(layer.text))
-        last += range(done, len(layer.text))
-        yield Layer("".join(out), layer.starts[first], layer.ends[last])
+    yield from _resolved(layer, [(m.start(), m.end(), chr(int(m[0][2:], 16))) for m in UNICODE.finditer(layer.text)])
 
 
 def _inflate(data: bytes) -> bytes | None:
@@ -122,9 +151,33 @@ def _inflate(data: bytes) -> bytes | None:
     return out if unpack.eof else None
 
 
+def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Lines, as start and end, that may be one run of base64 wrapped to a fixed width.
+
+    All but the first and last line of a run are equally long. The first may
+    stand behind other text, and the last is no longer than the others. The
+    lines before and after the equal ones may also be no part of the run, so it
+    is given with and without them.
+    """
+    for m in BASE64_LINES.finditer(text):
+        lines = [part.span() for part in BASE64_LINE.finditer(text, m.start(), m.end())]
+        for width, group in groupby(range(len(lines)), lambda i: lines[i][1] - lines[i][0]):
+            if width < 16:
+                continue
+            group = [*group]
+            first, last = group[0], group[-1]
+            after = last + 1 < len(lines) and lines[last + 1][1] - lines[last + 1][0] < width
+            for a in range(max(first - 1, 0), first + 1):
+                for b in range(last, last + 1 + after):
+                    if b > a:
+                        yield lines[a:b + 1]
+
+
 def _base64(layer: Layer) -> Iterator[Layer]:
-    for m in BASE64.finditer(layer.text):
-        body = m[0].rstrip("=")
+    """What runs of base64 hold, on one line or wrapped over several."""
+    single = ([(m.start(), m.start() + len(m[0].rstrip("=")))] for m in BASE64.finditer(layer.text))
+    for lines in chain(single, _wrapped_runs(layer.text)):
+        body = "".join(layer.text[a:b] for a, b in lines)
         if len(body) % 4 == 1:
             continue
         try:
@@ -134,11 +187,12 @@ def _base64(layer: Layer) -> Iterator[Layer]:
             continue
         inflated = _inflate(data)
         if inflated is not None:
-            n = len(inflated)
-            made = _from_bytes(inflated, np.full(n, layer.starts[m.start()]), np.full(n, layer.ends[m.end() - 1]))
+            n, end = len(inflated), PADDING.match(layer.text, lines[-1][1]).end()
+            made = _from_bytes(inflated, np.full(n, layer.starts[lines[0][0]]), np.full(n, layer.ends[end - 1]))
         else:
-            at = np.arange(len(data)) // 3 * 4 + np.arange(len(data)) % 3 + m.start()
-            made = _from_bytes(data, layer.starts[at], layer.ends[at + 1])
+            places = np.concatenate([np.arange(a, b) for a, b in lines])
+            at = np.arange(len(data)) // 3 * 4 + np.arange(len(data)) % 3
+            made = _from_bytes(data, layer.starts[places[at]], layer.ends[places[at + 1]])
         if made:
             yield made
 

@@ -161,6 +161,20 @@ def test_each_copy_of_a_wrapped_secret_is_found(wrap):
     assert found[1][1] - found[0][1] == len(copy) + len(" and ")
 
 
+def test_secrets_across_escapes_and_line_ends():
+    text = "é token=abc%2Bdef123, %FF"
+    assert [text[a:b] for _, a, b in secrets.find_all(text)[1]] == ["token=abc%2Bdef123"]
+    code = quote(base64.b64encode(f"?>~>>~~?? {SECRET}".encode()).decode())
+    assert "/" in code and "%2B" in code and max(b - a for _, a, b in secrets.find_all(code)[1]) >= 28
+    rng = random.Random(7)
+    filler = " ".join(str(rng.random()) for _ in range(40))
+    for data in (gzip.compress(f"{filler} {SECRET}".encode()), f"{'é' * 20} {SECRET} {filler}".encode()):
+        lines = base64.encodebytes(data).decode()
+        for text in (f"data: {lines}", f"/path/of/a/long/name\n{lines}and more", lines.replace("\n", "\r\n  ")):
+            clean = secrets.redact(text, secrets.find_all(text)[1])
+            assert "[secret]" in clean and secrets.find_all(clean)[1] == []
+
+
 def test_plain_secrets():
     text = "Token: short API_KEY='abcdef' AKIA" + "A" * 16 + " " + "0f" * 12 + " AKIASHORT"
     assert [(k, text[a:b]) for k, a, b in secrets.find(text)] == [
