@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -41,7 +43,12 @@ BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n
 PADDING = re.compile("={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 WRAPPED = re.compile(rb"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}")
-INFLATED_LIMIT = 8 << 20
+BLOCK_BYTES = 1 << 20
+OVERLAP = 1 << 16
+# The last place where no encoded run goes on: between two words, behind a
+# character that occurs in none, or between two lines too short for base64.
+LAST_BREAK = re.compile(
+    r"""(?s:.*)(?:(?<=[^\s:=]\x20)(?=\S)|(?<=[^\w\s%+/=.~:"'\\-])|\n[^\n]{0,15}\n(?=[^\n]{0,15}\n))""", re.ASCII)
 
 Span = tuple[str, int, int]
 
@@ -138,17 +145,42 @@ def _unicode(layer: Layer) -> Iterator[Layer]:
     yield from _resolved(layer, [(m.start(), m.end(), chr(int(m[0][2:], 16))) for m in UNICODE.finditer(layer.text)])
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Decompressed gzip or zlib data. More than INFLATED_LIMIT
-    bytes from one run of base64 is taken for a decompression bomb and left packed."""
-    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return None
-    unpack = zlib.decompressobj(47)
-    try:
-        out = unpack.decompress(data, INFLATED_LIMIT)
-    except zlib.error:
-        return None
-    return out if unpack.eof else None
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Gzip or zlib data decompressed block by block, as far as it is intact."""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        unpack = zlib.decompressobj(47)
+        while not unpack.eof:
+            try:
+                block = unpack.decompress(data, BLOCK_BYTES)
+            except zlib.error:
+                return
+            data = unpack.unconsumed_tail
+            if not block and not data and not unpack.eof:
+                return
+            yield block
+        data = unpack.unused_data
+
+
+def _inflated(data: bytes) -> Iterator[str]:
+    """All text in gzip or zlib data, in blocks.
+
+    A block ends where no encoded run goes on, and the next one starts
+    ``OVERLAP`` characters earlier. So nothing is cut apart, and no more is held
+    than a block and the longest unbroken run. Bytes that are no text stay in
+    as surrogates, which are part of no secret.
+    """
+    decode, held = codecs.getincrementaldecoder("utf-8")("surrogateescape").decode, []
+    for block in _unpacked(data):
+        text = decode(block)
+        cut = LAST_BREAK.match(text) if len(block) == BLOCK_BYTES else None
+        if cut:
+            done = "".join([*held, text[:cut.end()]])
+            yield done
+            held = [done[-OVERLAP:], text[cut.end():]]
+        else:
+            held.append(text)
+    if any(held):
+        yield "".join(held)
 
 
 def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -185,34 +217,43 @@ def _base64(layer: Layer) -> Iterator[Layer]:
                                     validate=True)
         except binascii.Error:
             continue
-        inflated = _inflate(data)
-        if inflated is not None:
-            n, end = len(inflated), PADDING.match(layer.text, lines[-1][1]).end()
-            made = _from_bytes(inflated, np.full(n, layer.starts[lines[0][0]]), np.full(n, layer.ends[end - 1]))
-        else:
-            places = np.concatenate([np.arange(a, b) for a, b in lines])
-            at = np.arange(len(data)) // 3 * 4 + np.arange(len(data)) % 3
-            made = _from_bytes(data, layer.starts[places[at]], layer.ends[places[at + 1]])
+        end = PADDING.match(layer.text, lines[-1][1]).end()
+        for text in _inflated(data):
+            yield Layer(text, np.broadcast_to(layer.starts[lines[0][0]], len(text)),
+                        np.broadcast_to(layer.ends[end - 1], len(text)))
+        places = np.concatenate([np.arange(a, b) for a, b in lines])
+        at = np.arange(len(data)) // 3 * 4 + np.arange(len(data)) % 3
+        made = _from_bytes(data, layer.starts[places[at]], layer.ends[places[at + 1]])
         if made:
             yield made
 
 
+def _unwrapped(layer: Layer) -> Iterator[Layer]:
+    return chain.from_iterable(unwrap(layer) for unwrap in (_percent, _unicode, _base64))
+
+
+def _key(text: str, start: int, end: int) -> tuple[bytes, int, int]:
+    """What tells a layer from others, without holding its text."""
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), start, end
+
+
 def find_all(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the text as it stands, and these with the ones found in decoded layers."""
     plain = find(text)
     if not WRAPPED.search(text.encode("utf-8", "surrogatepass")):
         return plain, plain
     places = np.arange(len(text) + 1)
-    work, seen, spans = [Layer(text, places[:-1], places[1:])], {(text, 0, len(text))}, set(plain)
+    work, seen, spans = [_unwrapped(Layer(text, places[:-1], places[1:]))], {_key(text, 0, len(text))}, set(plain)
     while work:
-        layer = work.pop()
-        for unwrap in (_percent, _unicode, _base64):
-            for inner in unwrap(layer):
-                place = inner.text, int(inner.starts[0]), int(inner.ends[-1])
-                if place not in seen:
-                    seen.add(place)
-                    spans.update((kind, int(inner.starts[a]), int(inner.ends[b - 1])) for kind, a, b in find(inner.text))
-                    work.append(inner)
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        key = _key(inner.text, int(inner.starts[0]), int(inner.ends[-1]))
+        if key not in seen:
+            seen.add(key)
+            spans.update((kind, int(inner.starts[a]), int(inner.ends[b - 1])) for kind, a, b in find(inner.text))
+            work.append(_unwrapped(inner))
     return plain, in_order(spans)
 
 

@@ -175,6 +175,18 @@ def test_secrets_across_escapes_and_line_ends():
             assert "[secret]" in clean and secrets.find_all(clean)[1] == []
 
 
+def test_all_of_long_compressed_data_is_searched():
+    inner = base64.b64encode(gzip.compress(random.Random(8).randbytes(2 << 20) + SECRET.encode())).decode()
+    for long in (f"{'some words ' * 1_000_000}{SECRET}", f"{SECRET}{' and more' * 1_000_000}",
+                 f"{'a, b ' * 200_000}{inner}{' and more' * 200_000}"):
+        text = f"before {base64.b64encode(gzip.compress(long.encode())).decode()} after"
+        found = secrets.find_all(text)[1]
+        assert ("assign", len("before "), len(text) - len(" after")) in found
+    for at in range(secrets.BLOCK_BYTES - 30, secrets.BLOCK_BYTES + 5, 3):
+        text = base64.b64encode(gzip.compress(f"{'x ' * (at // 2)}token = 'abc123' {'y ' * 9}".encode())).decode()
+        assert secrets.find_all(text)[1] == [("assign", 0, len(text))]
+
+
 def test_plain_secrets():
     text = "Token: short API_KEY='abcdef' AKIA" + "A" * 16 + " " + "0f" * 12 + " AKIASHORT"
     assert [(k, text[a:b]) for k, a, b in secrets.find(text)] == [
