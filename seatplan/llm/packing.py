@@ -43,7 +43,7 @@ BLANK_RUN = r"[\s\x0b\x{85}\p{Z}]{2}"  # the same blanks, as Arrow's patterns wr
 def byte_bpe(tokenizer_json: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
-    Its ids equal those of the ``tokenizers`` library without special tokens.
+    Its ids equal those of the ``tokenizers`` library for text between added tokens.
     The vocabulary writes bytes as printable characters: those that are
     printable in Latin-1 as themselves, the others from code point 256 on.
     """
@@ -51,16 +51,32 @@ def byte_bpe(tokenizer_json: str) -> tiktoken.Encoding:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    special = {t["content"] for t in spec["added_tokens"] if t["special"]}
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i
-             for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+             for token, i in spec["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+@lru_cache(maxsize=2)
+def added_tokens(tokenizer_json: str) -> re.Pattern:
+    """Finds the vocabulary's added tokens in texts, the longest where several begin."""
+    names = sorted(byte_bpe(tokenizer_json).special_tokens_set, key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
 
 
 def token_ids(text: str, tokenizer_json: str, blank_runs: bool = True) -> np.ndarray:
-    """A text's ids and the end mark. Texts known to hold no two blanks in a row need no cutting."""
-    encode = byte_bpe(tokenizer_json).encode_ordinary
-    ids = [i for part in LAST_BLANK.split(text) for i in encode(part)] if blank_runs else encode(text)
+    """A text's ids and the end mark. Texts known to hold no two blanks in a row need no cutting.
+
+    An added token that is written out in the text has its own id, and the text
+    on either side is encoded by itself.
+    """
+    bpe, ids = byte_bpe(tokenizer_json), []
+    for k, between in enumerate(added_tokens(tokenizer_json).split(text)):
+        if k % 2:
+            ids.append(bpe.encode_single_token(between))
+        else:
+            for part in LAST_BLANK.split(between) if blank_runs else [between]:
+                ids += bpe.encode_ordinary(part)
     return np.frombuffer(struct.pack(f"<{len(ids) + 1}I", *ids, END_ID), "<u4")
 
 

@@ -119,12 +119,12 @@ def test_pack_uses_every_token_once_without_padding():
 
 
 def test_packed_ids_equal_the_tokenizer(spark):
-    texts = ["It's 3 o'clock,   isn't it?\n\n Yes", "<|endoftext|> as text", "日本語 🙂 é", None, " " * 30_000 + "x"]
+    texts = ["It's 3 o'clock,   isn't it?\n\n Yes", "<|endoftext|> as text", "a  <|endoftext|>  b<|endoftext|><|endoftext|> ",
+             "a <|endoftext|> b <|endoftext", "日本語 🙂 é", None, " " * 30_000 + "x"]
     rng = random.Random(5)
     blanks = [" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u3000", "a", "'s", "7", "é", "!"]
     texts += ["".join(rng.choices(blanks, k=rng.randint(1, 12))) for _ in range(1000)]
     tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(documents(spark, texts), tokenizer_json()).orderBy("doc_id", "start").collect()
     ids_of = defaultdict(list)
     for p in pieces:
