@@ -35,14 +35,16 @@ class Rules:
     ``min_words`` words at least; of these at most ``max_repeat_percent`` in
     three-word windows that occur twice or more. Passages of ``passage_words``
     words or more that occur again may cover at most ``max_covered`` of the
-    words, and none may be longer than ``max_passage`` words.
+    words, and none may be longer than ``max_passage`` words. Words in such
+    passages also count as repeated in three-word windows, so ``max_covered``
+    has an effect only below ``max_repeat_percent``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     passage_words: int = 8
-    max_covered: float = 0.5
-    max_passage: int = 100
+    max_covered: float = 0.3
+    max_passage: int = 50
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -89,6 +89,20 @@ def test_repeated_passages_equal_brute_force():
         assert row.covered_fraction == len(covered) / max(len(words), 1)
 
 
+def test_each_limit_on_repeats_drops_documents():
+    new = iter(range(10_000))
+    words = lambda n: [f"w{next(new)}" for _ in range(n)]
+    short = [words(10) for _ in range(10)]
+    long, kept = words(60), words(40)
+    texts = [sum(short + short[::-1], []) + words(300), long + words(500) + long, kept + words(500) + kept]
+    rows = repetition.measure(split_words(pa.array([" ".join(t) for t in texts])))
+    rules = repetition.Rules()
+    assert not rows.base_failed.any()
+    assert (rows.covered_fraction > rules.max_covered).tolist() == [True, False, False]
+    assert (rows.longest_passage > rules.max_passage).tolist() == [False, True, False]
+    assert rows.kept.tolist() == [False, False, True]
+
+
 def test_fingerprints_estimate_resemblance_and_merge(spark):
     texts = [" ".join(f"t{i}" for i in range(a, a + 2000)) for a in (0, 500, 5000)]
     sets = list(shingle_sets(split_words(pa.array(texts))))
