@@ -19,10 +19,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, toxicity_lexicon(spark, sf_dir, docs))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, ``_row``, as a ``doc_id`` may be repeated or missing."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays."""
-    gone = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates the document with the smallest id stays, once."""
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = stored(groups.select(F.col("doc_id").alias("_row"), "component_id")
+                     .join(rows.select("_row", "doc_id"), "_row"), "near-duplicate-groups")
+    stay = (members.groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
+    gone = members.join(stay, "_row", "left_anti").select("_row")
+    return rows.join(gone, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +44,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents are left out or repeated as whole rows, so that sources reach their weights."""
-    sizes = mixing.measure(docs, F.array("source"))
+    rows = numbered(docs)
+    sizes = mixing.measure(rows, F.array("source"), "_row")
     weights = mixing.cycled_weights(mixing.source_sizes(mixing.pattern_sizes(sizes)))
     copies = (mixing.mix(sizes, weights).where("taken > 0")
-              .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+              .select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
               .where("copies > 0"))
-    return (docs.join(copies, "doc_id")
-            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy"))
+    return (rows.join(copies, "_row")
+            .select(*(rows[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy"))
             .select(docs.columns))
 
 

@@ -31,16 +31,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 Source = str | None
 
 
-def measure(docs: DataFrame, sources: Column) -> DataFrame:
+def measure(docs: DataFrame, sources: Column, *keys: str) -> DataFrame:
     """``doc_id``, ``size`` in words (0 for a null text) and membership ``pattern`` per document.
 
-    ``sources`` is an array; a null entry is a source of its own. The result is
-    stored, as a mix reads it several times.
+    ``sources`` is an array; a null entry is a source of its own. Columns named
+    in ``keys`` stay beside the sizes. The result is stored, as a mix reads it
+    several times.
     """
     return stored(docs.select(
         "doc_id",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.to_json(F.array_sort(F.array_distinct(sources))).alias("pattern")), "document-sizes")
+        F.to_json(F.array_sort(F.array_distinct(sources))).alias("pattern"), *keys), "document-sizes")
 
 
 def pattern_sizes(sizes: DataFrame) -> dict[str, int]:
@@ -150,7 +151,7 @@ def select_documents(sizes: DataFrame, taken: Mapping[str, int], patterns: Mappi
     before = Window.partitionBy("pattern").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = (placed.groupBy("pattern", "stretch").agg(F.sum("size").alias("words"))
                  .select("pattern", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("before")))
-    within = (Window.partitionBy("pattern", "stretch").orderBy("place", "doc_id", "size")
+    within = (Window.partitionBy("pattern", "stretch").orderBy("place", *sizes.columns)
               .rowsBetween(Window.unboundedPreceding, -1))
     left = F.col("last_round") - F.col("before") - F.col("before_here")
     return (placed.withColumn("before_here", F.coalesce(F.sum("size").over(within), F.lit(0)))

@@ -68,6 +68,18 @@ def test_defined_results(odd):
     assert set(scores.values()) == {0.0}
 
 
+def test_pipeline_with_repeated_and_missing_ids(spark):
+    import corpus_pipeline
+
+    text = lambda name: " ".join(f"{name}{i}" for i in range(20))
+    rows = [(1, text("a"))] * 3 + [(1, text("b")), (None, text("c")), (None, text("d")), (None, text("a")), (2, text("b"))]
+    docs = spark.createDataFrame([(*row, "web") for row in rows], "doc_id long, text string, source string")
+    found = lambda df: sorted(((r.doc_id, r.text[0]) for r in df.collect()), key=str)
+    assert found(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == [
+        (1, "a"), (1, "b"), (None, "c"), (None, "d")]
+    assert found(corpus_pipeline.mix_sources(spark, docs, "")) == found(docs)
+
+
 def test_pipeline_keeps_the_columns(spark, tmp_path):
     import corpus_pipeline
 
