@@ -12,7 +12,8 @@ import os
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seatplan.llm import language, mixing, near_dedup, packing, quality, repetition, secrets, toxicity, warc
+from seatplan.llm import (language, mixing, near_dedup, packing, quality, repetition, secrets, toxicity, url_filter,
+                          vector_codes, warc, whitening)
 from seatplan.llm.samples import balanced_sample, fold
 from seatplan.llm.tables import stored
 from seatplan.session import fresh_dir
@@ -119,3 +120,45 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = quality.score(rows, quality.fit(values, sample["quality"].to_numpy().astype(float)))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all embeddings, with their errors and those of all vectors of the same label."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    books = vector_codes.fit_codebooks(rows)
+    coded = stored(vector_codes.encode(rows, books, keep=("vec_id", "label")), "vector-codes")
+    errors = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    return (coded.join(errors, coded["label"].eqNullSafe(errors["label"]))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 32 leading components, one row for each."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select(
+        "vec_id", whitening.on_grid(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    model = whitening.fit(rows)
+    model = model and whitening.leading(model, 32)
+    white = stored(whitening.whiten(rows, model), "whitened-vectors")
+    shares = [] if model is None else (model.variances / model.total).tolist()
+    return white.select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(white, model)).alias("identity_error"))
+
+
+ADDRESS_RULES = [  # host, path, verdict
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address rules allow or block each page."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    return url_filter.judge(pages, rules).select("page_id", "host", "path", "rule", "verdict")
