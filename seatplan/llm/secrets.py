@@ -35,7 +35,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KEYWORDS = ("passw", "secret", "token", "api")
-PERCENT = re.compile(r"(?:[A-Za-z0-9_.~+-]*%[0-9A-Fa-f]{2})+[A-Za-z0-9_.~+-]*")
+# A run starts where no character of one stands before it, so each is read once.
+PERCENT = re.compile(r"(?<![A-Za-z0-9_.~+-])[A-Za-z0-9_.~+-]*+(?:%[0-9A-Fa-f]{2}[A-Za-z0-9_.~+-]*+)++")
 ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
