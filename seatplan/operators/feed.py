@@ -229,3 +229,43 @@ def feed_capacity_changes(feed: DataFrame) -> DataFrame:
         F.min_by("capacity", "at").alias("first_capacity"),
         F.max_by("capacity", "at").alias("last_capacity"),
     )
+
+
+def registration_pace_by_day(feed: DataFrame) -> DataFrame:
+    """Sections, students and seats that stand registered at the end of each day of a semester.
+
+    One row per semester and UTC date on which an event of that semester
+    happened. A section stands at its latest event of the date or earlier, by
+    event_time and event_id, and counts for that event's semester if it is an
+    upsert; a null count adds nothing.
+
+    Each section's last event of a day changes its standing: what the day before
+    it counted for its semester goes, and what it now counts for comes. The
+    running sum of these changes is the standing, so no day is compared with
+    all sections.
+    """
+    daily = feed.groupBy("class_nbr", utc_date("event_time").alias("event_date")).agg(
+        F.max(F.struct("event_time", "event_id", "op", "semester", "enrolled", "capacity")).alias("last"),
+        F.collect_set("semester").alias("semesters"),  # of one section's events of one day
+    )
+    before = F.lag("last").over(Window.partitionBy("class_nbr").orderBy("event_date"))
+    count = lambda state, name: F.coalesce(state[name].cast("long"), F.lit(0).cast("long"))
+
+    def change(state: Column, sign: int) -> Column:
+        return F.when(state["op"] == "upsert", F.struct(
+            state["semester"].alias("semester"), F.lit(sign).cast("long").alias("sections"),
+            (sign * count(state, "enrolled")).alias("enrolled"), (sign * count(state, "capacity")).alias("capacity"),
+            F.lit(False).alias("happened")))
+
+    zero = F.lit(0).cast("long")
+    seen = F.transform("semesters", lambda s: F.struct(
+        s.alias("semester"), zero.alias("sections"), zero.alias("enrolled"), zero.alias("capacity"),
+        F.lit(True).alias("happened")))
+    sums = ["sections", "enrolled", "capacity"]
+    changes = daily.withColumn("before", before).select("event_date", F.inline(F.concat(
+        seen, F.array_compact(F.array(change(F.col("last"), 1), change(F.col("before"), -1))))))
+    per_day = changes.groupBy("semester", "event_date").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max("happened").alias("happened"))
+    so_far = Window.partitionBy("semester").orderBy("event_date")
+    return per_day.select("semester", "event_date", *[F.sum(c).over(so_far).alias(c) for c in sums], "happened").filter(
+        "happened").drop("happened")

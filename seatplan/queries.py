@@ -410,6 +410,31 @@ def feed_schedule_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return feed.feed_schedule_reconciliation(current, parsed_schedule(spark, tables_dir, keep_value=True))
 
 
+def registration_pace_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import feed
+
+    return feed.registration_pace_by_day(_feed(spark, tables_dir))
+
+
+# The week's timetable
+
+
+def room_use_by_week_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import timetable
+    from seatplan.sources.tables import read_rooms
+
+    lines = parsed_schedule(spark, tables_dir, keep_value=True)
+    return timetable.room_use_by_week_hour(lines, read_rooms(spark, tables_dir))
+
+
+def seating_shortage_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import timetable
+    from seatplan.sources.tables import read_rooms
+
+    lines = parsed_schedule(spark, tables_dir, keep_value=True)
+    return timetable.seating_shortage_by_hour(lines, read_rooms(spark, tables_dir))
+
+
 # Bookings and teaching load
 
 
