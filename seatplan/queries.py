@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatplan.operators import cleaning, enrollment, quality, space, utilization
 from seatplan.operators.parsing import PARSED_COLUMNS, parse_schedule_lines
 from seatplan.session import fresh_dir
-from seatplan.sources.tables import read_section_lines
+from seatplan.sources.tables import read_exports, read_section_lines
 
 
 def parsed_schedule(spark: SparkSession, tables_dir: str, keep_value: bool = False) -> DataFrame:
@@ -279,7 +279,7 @@ def _run_job(spark: SparkSession, tables_dir: str, job_name: str) -> DataFrame:
     from seatplan.session import fresh_dir
 
     job = getattr(jobs, job_name)
-    run = job(spark, read_section_lines(spark, tables_dir), fresh_dir(spark, job_name))
+    run = job(spark, read_exports(spark, tables_dir), fresh_dir(spark, job_name))
     return run.result
 
 
@@ -315,7 +315,7 @@ def schedule_suite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seatplan.plans.jobs import schedule_suite_run as suite
     from seatplan.session import fresh_dir
 
-    return suite(spark, read_section_lines(spark, tables_dir), fresh_dir(spark, "schedule-suite"))
+    return suite(spark, read_exports(spark, tables_dir), fresh_dir(spark, "schedule-suite"))
 
 
 def load_clean_schedule_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
 
@@ -28,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path within its file system, without scheme and host."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toUri().getPath().rstrip("/")
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -92,6 +100,45 @@ def batch_versions(spark: SparkSession, table: str, before: int | None = None) -
     return [chosen[b] for b in sorted(chosen)]
 
 
+SNAPSHOT_PREFIX = "snapshot="
+
+
+def _snapshot(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """The newest whole copy of a table of changes and the batch it ends with (-1: none)."""
+    whole = [n for n in subfolders(spark, table)
+             if n.startswith(SNAPSHOT_PREFIX) and exists(spark, f"{table}/{n}/_SUCCESS")]
+    if not whole:
+        return -1, None
+    return int(whole[-1][len(SNAPSHOT_PREFIX):].split("-", 1)[0]), f"{table}/{whole[-1]}"
+
+
+def read_latest(spark: SparkSession, table: str, key: str, schema: StructType) -> DataFrame:
+    """The newest row per ``key`` of a table to which each streaming batch adds the rows it changed."""
+    table = table.rstrip("/")
+    done, snapshot = _snapshot(spark, table)
+    changes = [f for f in batch_versions(spark, table) if _batch_of(f) > done]
+    rows = spark.read.schema(schema).parquet(snapshot) if snapshot else spark.createDataFrame([], schema)
+    if not changes:
+        return rows
+    changed = spark.read.schema(schema).parquet(*changes).withColumn("_from", F.col("_metadata.file_path"))
+    batch = F.regexp_extract("_from", f"/{VERSION_PREFIX}([0-9]+)-[^/]*/[^/]*$", 1).cast("long")
+    both = rows.withColumn("_batch", F.lit(-1).cast("long")).unionByName(changed.withColumn("_batch", batch).drop("_from"))
+    newest = both.groupBy(key).agg(F.max_by(F.struct(*schema.names), "_batch").alias("_row"))
+    return newest.select("_row.*")
+
+
+def write_changes(rows: DataFrame, table: str, batch_id: int, key: str, snapshot_every: int = 100) -> None:
+    """Adds the rows that a batch changed, and no others.
+
+    Every ``snapshot_every`` batches the whole table is written once, so that
+    readers never open more batches than that.
+    """
+    spark, table = rows.sparkSession, table.rstrip("/")
+    write_version(rows, table, version_id=batch_version_id(batch_id))
+    if (batch_id + 1) % snapshot_every == 0:
+        read_latest(spark, table, key, rows.schema).write.parquet(f"{table}/{SNAPSHOT_PREFIX}{batch_version_id(batch_id)}")
+
+
 def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame:
     folder = current_version(spark, table)
     if folder is None:

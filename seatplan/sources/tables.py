@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seatplan.sources.storage import exists
+from seatplan.sources.storage import current_version, exists
 
 SECTION_LINES_SCHEMA = T.StructType(
     [
@@ -26,7 +26,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A stored table; of one that was loaded several times, the newest version."""
+    path = table_path(tables_dir, name)
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def read_section_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,10 +50,9 @@ def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated export files read as plain text lines.
 
     The text reader honours no quotes and no header, which is how the
-    reports read exports. ``file_name`` is the file's path; a text scan
-    cannot number lines without reading each file in one task, so
-    ``line_no`` is null here. Store exports as ``section_lines`` Parquet
-    when line numbers matter.
+    reports read exports. ``file_name`` is the file's path. Lines are not
+    numbered here, which would take a second read; where numbers matter, load
+    the folder with ``text_exports.load_text_exports``.
     """
     return spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value"),
