@@ -92,13 +92,15 @@ def with_seat_gap(df: DataFrame) -> DataFrame:
 
 def utilization_pct(enrolled: str | Column = "enrolled", capacity: str | Column = "capacity",
                     float32: bool = False) -> Column:
-    """100 * enrolled / capacity; null when capacity is 0.
+    """100 * enrolled / capacity; null when capacity is 0, but see below.
 
     With ``float32`` the ratio and the product are rounded to 32-bit floats
     and the result is the double written by the float's shortest decimal
     form, so 30 of 50 seats give 60.000004, matching reports computed in
     single precision. (Division and multiplication of floats carried out in
     double precision and rounded once to float equal the float operations.)
+    Such reports also print what floats make of no seats: NaN without students,
+    else infinity.
     """
     if not float32:
         return ratio_pct(enrolled, capacity)
@@ -109,7 +111,8 @@ def utilization_pct(enrolled: str | Column = "enrolled", capacity: str | Column
     # into a direct cast to double by the optimizer.
     ef = (e.cast("float") * one).cast("double")
     cf = (c.cast("float") * one).cast("double")
-    quotient = F.try_divide(ef, cf).cast("float")
+    none = F.when(e == 0, float("nan")).when(e > 0, float("inf")).when(e < 0, float("-inf"))
+    quotient = F.when(c == 0, none).otherwise(F.try_divide(ef, cf)).cast("float")
     product = quotient * F.lit(100.0).cast("float")
     return product.cast("string").cast("double")
 

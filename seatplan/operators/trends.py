@@ -73,10 +73,11 @@ def year_over_year(
 def _extreme_structs(delta: str, order: str, at: str) -> tuple[Column, Column]:
     """Candidates whose minimum is the largest rise and the largest fall.
 
-    Ordering structs by (key, order) makes the earliest row win ties.
+    Ordering structs by (key, order) makes the earliest row win ties. A delta
+    that is no number is neither rise nor fall; Spark sorts it above all others.
     """
     rise = F.when(
-        F.col(delta) > 0,
+        (F.col(delta) > 0) & ~F.isnan(delta),
         F.struct((-F.col(delta)).alias("k"), F.col(order).alias("o"), F.col(at).alias("at")),
     )
     fall = F.when(

@@ -2,7 +2,7 @@
 
 All ratios are ratios of sums (100 * enrolled / capacity), never means of
 ratios, not capped at 100, and null when the seats sum to zero. Reports
-take ``float32=True`` to round the ratio as single-precision reports do. Every
+take ``float32=True`` to print the ratio as single-precision reports do. Every
 report derives from one aggregate per hall and semester, so a job that
 needs several of them scans and sums the raw lines once.
 """
@@ -111,6 +111,22 @@ def hall_utilization_forecast(totals: DataFrame, float32: bool = False) -> DataF
     return trends.linear_forecast(hy, "hall", "utilization_pct")
 
 
+def single_precision_reports(totals: DataFrame) -> DataFrame:
+    """The three printed utilization reports in one table, in single precision.
+
+    ``report, hall, year, enrolled, capacity, utilization_pct``; hall or year is
+    null where a report has none. For comparing results with old printed reports.
+    """
+    reports = {
+        "cumulative_by_year": cumulative_utilization_by_year(totals, True).withColumn("hall", F.lit(None).cast("string")),
+        "cumulative_by_hall": cumulative_utilization_by_hall(totals, True).withColumn("year", F.lit(None).cast("int")),
+        "by_hall_year": utilization_by_hall_year(totals, True),
+    }
+    parts = [df.select(F.lit(name).alias("report"), "hall", "year", "enrolled", "capacity",
+                       F.col("utilization_pct").cast("float").alias("utilization_pct")) for name, df in reports.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def utilization_reports(parsed: DataFrame, float32: bool = False) -> dict[str, DataFrame]:
     """The five reports of a utilization run, all from one hall-semester
     aggregate: hall-semester totals, cumulative utilization by year and by

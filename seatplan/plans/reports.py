@@ -26,7 +26,8 @@ def extremes_report_lines(running: DataFrame, report: str) -> DataFrame:
     the largest fall so far, as the change reports print them.
 
     ``seq`` numbers the report's lines from 1 in pair-label byte order, then
-    line number; the pair's rank comes from a distributed running count.
+    line number; the pair's rank comes from a distributed running count. A
+    pair without a delta, as one side has no seats, is listed with an empty one.
     """
     wording = AT_WORDING[report]
     ranked = trends.byte_order_position(
@@ -36,7 +37,7 @@ def extremes_report_lines(running: DataFrame, report: str) -> DataFrame:
         name="_rank",
     )
     lines = F.array(
-        F.struct(F.lit(1).alias("line_no"), F.concat(_text("pair_label"), F.lit("\t"), _text("delta")).alias("line")),
+        F.struct(F.lit(1).alias("line_no"), F.concat(_text("pair_label"), F.lit("\t"), F.coalesce(_text("delta"), F.lit(""))).alias("line")),
         F.struct(
             F.lit(2).alias("line_no"),
             F.concat(F.lit("\tMax increase : "), _text("max_increase"), F.lit(wording), _text("max_increase_at")).alias("line"),

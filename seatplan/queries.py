@@ -209,6 +209,10 @@ def cumulative_utilization_by_hall(spark: SparkSession, tables_dir: str) -> Data
     return utilization.cumulative_utilization_by_hall(_totals(spark, tables_dir))
 
 
+def utilization_reports_single_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return utilization.single_precision_reports(_totals(spark, tables_dir))
+
+
 def hall_utilization_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return utilization.hall_utilization_yoy(_totals(spark, tables_dir))
 
@@ -416,7 +420,13 @@ def registration_pace_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.registration_pace_by_day(_feed(spark, tables_dir))
 
 
-# The week's timetable
+# The week's timetable and expected enrollment
+
+
+def section_enrollment_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import prediction
+
+    return prediction.section_enrollment_prediction(parsed_schedule(spark, tables_dir))
 
 
 def room_use_by_week_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

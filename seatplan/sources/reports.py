@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 
 def report_line(key: Column, values: Sequence[Column]) -> Column:
-    return F.concat_ws("\t", key, F.concat_ws(",", *[v.cast("string") for v in values]))
+    """A null is written as an empty text, so that what follows it keeps its place."""
+    text = lambda c: F.coalesce(c.cast("string"), F.lit(""))
+    return F.concat_ws("\t", text(key), F.concat_ws(",", *[text(v) for v in values]))
 
 
 def write_report(df: DataFrame, key: Column, values: Sequence[Column], path: str) -> None:

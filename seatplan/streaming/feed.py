@@ -4,9 +4,10 @@ Feed batches land in a folder as Parquet files in arrival order and may be
 replayed. The stream drops redelivered events by ``event_id`` and keeps, per
 section, the latest event by (event_time, event_id) and the event count in
 the checkpoint's state store; arrival order and lateness do not matter and
-no event is dropped for being late. After each batch the changed sections
-replace their rows in the stored sections table, written as a new version,
-so replaying a batch or restarting after a stop applies every event once.
+no event is dropped for being late. Each batch adds the sections that it changed
+to the stored sections table, whose readers take a section's newest row; so a
+batch writes as much as it changed, however large the table is, and replaying a
+batch or restarting after a stop applies every event once.
 Deleted sections stay in the stored table as tombstones (op 'delete') so an
 older event arriving later cannot bring them back; readers see only
 upserts.
@@ -14,7 +15,6 @@ upserts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +40,16 @@ FEED_SCHEMA = T.StructType(
 )
 
 STORED_COLUMNS = CURRENT_COLUMNS + ["op"]
+STORED_SCHEMA = T.StructType(
+    [FEED_SCHEMA["class_nbr"]]
+    + [FEED_SCHEMA[c] for c in STATE_COLUMNS]
+    + [
+        T.StructField("last_event_id", T.LongType()),
+        T.StructField("last_event_time", T.TimestampType()),
+        T.StructField("events", T.LongType()),
+        FEED_SCHEMA["op"],
+    ]
+)
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -83,22 +93,9 @@ def upsert_sections(
     ``totals_table``, also publishes live hall-year totals after each batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = _flatten(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            current = storage.current_version(spark, table)
-            if current is None:
-                merged = changed
-            else:
-                kept = spark.read.parquet(current).join(
-                    changed.select("class_nbr"), "class_nbr", "left_anti"
-                )
-                merged = kept.unionByName(changed)
-            folder = storage.write_version(merged.select(*STORED_COLUMNS), table)
-            if totals_table:
-                live = spark.read.parquet(folder).filter(F.col("op") == "upsert")
-                storage.write_version(feed_hall_year_enrollment(live), totals_table)
-        finally:
-            changed.unpersist()
+        storage.write_changes(_flatten(batch).select(*STORED_COLUMNS), table, batch_id, "class_nbr")
+        if totals_table:
+            storage.write_version(feed_hall_year_enrollment(read_sections(spark, table)), totals_table)
 
     query = (
         _section_state_stream(feed_stream(spark, feed_dir, max_files_per_trigger))
@@ -114,5 +111,5 @@ def upsert_sections(
 
 def read_sections(spark: SparkSession, table: str) -> DataFrame:
     """Current sections from the stored table, tombstones left out."""
-    stored = storage.read_current(spark, table)
+    stored = storage.read_latest(spark, table, "class_nbr", STORED_SCHEMA)
     return stored.filter(F.col("op") == "upsert").select(*CURRENT_COLUMNS)
