@@ -17,6 +17,7 @@ from seatplan import queries as q
 from seatplan.operators import feed as feed_ops
 from seatplan.sources import storage
 from seatplan.sources.tables import read_enrollment_feed, read_section_lines
+from seatplan.streaming import alerts
 from seatplan.streaming import feed as feed_stream
 from seatplan.streaming import schedule as schedule_stream
 
@@ -97,3 +98,37 @@ def test_feed_upserts_match_batch_current_state(spark, tables, tmp_path):
     same_rows(result, batch)
     live = feed_ops.feed_hall_year_enrollment(batch)
     same_rows(storage.read_current(spark, f"{root}/totals").select(*live.columns), live)
+
+
+def test_alerts_name_the_first_full_event_however_it_arrives(spark, tables, tmp_path):
+    root = str(tmp_path)
+    events = read_enrollment_feed(spark, tables)
+
+    def run():
+        return alerts.full_section_alerts(spark, f"{root}/feed", f"{root}/alerts", f"{root}/checkpoint", max_files_per_trigger=1)
+
+    # The newest events arrive first, so every later batch corrects earlier alerts.
+    events.orderBy(F.col("event_time").desc()).limit(events.count() // 2).coalesce(1).write.parquet(f"{root}/feed")
+    run()
+    events.coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    result = run()
+    first, count = {}, {}
+    for e in {r.event_id: r for r in events.collect()}.values():
+        if e.op == "upsert" and (e.capacity or 0) > 0 and e.enrolled is not None and e.enrolled >= e.capacity:
+            count[e.class_nbr] = count.get(e.class_nbr, 0) + 1
+            first[e.class_nbr] = min(first.get(e.class_nbr, e), e, key=lambda r: (r.event_time, r.event_id))
+    want = [(n, e.event_id, e.event_time, e.semester, e.dept, e.enrolled, e.capacity, count[n]) for n, e in first.items()]
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(want, key=str) and want
+
+
+def test_change_tables_write_what_changed_and_read_the_newest(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k long, v string")
+    batches = [[(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, "d"), (3, None)]]
+    for i, batch in enumerate(batches):
+        storage.write_changes(rows(*batch), table, i, "k", snapshot_every=3)
+    storage.write_changes(rows(*batches[3]), table, 3, "k", snapshot_every=3)  # a batch that is tried again
+    assert len([n for n in os.listdir(table) if n.startswith("snapshot=")]) == 1
+    assert sorted(map(tuple, storage.read_latest(spark, table, "k", rows((1, "")).schema).collect())) == [(1, "d"), (2, "b"), (3, None)]
+    changed = [spark.read.parquet(f).count() for f in storage.batch_versions(spark, table)]
+    assert changed == [2, 1, 1, 2]
