@@ -165,7 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENC
     kind = docs.schema["doc_id"].dataType.simpleString()
     mixed = F.xxhash64("doc_id", F.lit(seed))
     dealt = (docs.select("doc_id", "text", F.pmod(mixed, F.lit(groups)).alias("part"))
-             .repartition("part").sortWithinPartitions("part"))
+             .repartition("part").sortWithinPartitions("part", "doc_id", "text"))  # a repeated task packs alike
 
     def pack_group(part: int, ids: list, tokens: list) -> Iterator[pa.RecordBatch]:
         rows = [(ids[doc], start, n, tokens[doc][start:start + n].tobytes(), len(tokens[doc]),

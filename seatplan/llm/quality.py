@@ -149,12 +149,16 @@ class QualityModel:
         return 1 / (1 + np.exp(-total))
 
 
-def fit(values: np.ndarray, good: np.ndarray) -> QualityModel:
-    """Fit the model to rows of feature values and their labels, 0 or 1."""
+def fit(values: np.ndarray, good: np.ndarray, weights: np.ndarray | None = None) -> QualityModel:
+    """Fit the model to rows of feature values and their labels, 0 or 1.
+
+    ``weights`` say how many rows each one stands for, if not all the same.
+    """
+    weights = np.ones(len(good)) if weights is None or not len(good) else weights * len(good) / weights.sum()
     cuts = lambda column, bins: np.unique(np.quantile(column, np.arange(1, bins) / bins)) if len(column) else column
     limits = [cuts(column, BINS) for column in values.T]
     coarse = [cuts(column, PAIR_BINS) for column in values.T]
-    share = (good.sum() + 1) / (len(good) + 2)
+    share = ((weights * good).sum() + 1) / (len(good) + 2)
     model = QualityModel(float(np.log(share / (1 - share))), limits, coarse, [np.zeros(len(c) + 1) for c in limits])
     if len(np.unique(good)) < 2:
         return model
@@ -162,7 +166,7 @@ def fit(values: np.ndarray, good: np.ndarray) -> QualityModel:
 
     def sums(at: np.ndarray, size: int) -> list[np.ndarray]:
         p = 1 / (1 + np.exp(-total))
-        return [np.bincount(at, x, size) for x in (good - p, p * (1 - p), np.ones(len(p)))]
+        return [np.bincount(at, x, size) for x in (weights * (good - p), weights * p * (1 - p), np.ones(len(p)))]
 
     bins = [np.searchsorted(c, column, side="right") for c, column in zip(limits, values.T)]
     for _ in range(ROUNDS):

@@ -91,7 +91,7 @@ def toxicity_lexicon(spark: SparkSession, tables_dir: str, docs: DataFrame) -> t
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold(F.col("doc_id"), 5) != 0)
     sample = balanced_sample(labels.select("doc_id", "toxic"), "toxic", toxicity.SAMPLE_TEXTS)
     # The sample's size is bounded, so the texts need no shuffle to meet it.
-    return toxicity.learn(known.join(F.broadcast(sample), "doc_id"))
+    return toxicity.learn_from_sample(known.join(F.broadcast(sample), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = balanced_sample(_labelled(spark, tables_dir, rows.where(~held_out), "quality"), "quality",
                              quality.SAMPLE_TEXTS // 2).toArrow()
     values = np.column_stack([sample[f].to_numpy() for f in quality.FEATURES])
-    scores = quality.score(rows, quality.fit(values, sample["quality"].to_numpy().astype(float)))
+    scores = quality.score(rows, quality.fit(
+        values, sample["quality"].to_numpy().astype(float), sample["sample_weight"].to_numpy()))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -1,10 +1,10 @@
 """Toxicity by a weighted grammar over clauses.
 
-Words of interest have kinds: insult, threat, target, negation and reported
-speech. Small transducers read a clause's kinds in turn and weigh what they
-pass on: an insult counts more when it is aimed at somebody, a threat counts
-only with somebody it is aimed at, and both count less when negated or
-reported. The transducers are composed into one table-driven machine, so a
+Words of interest have kinds: insult, threat, target, passive, negation and
+reported speech. Small transducers read a clause's kinds in turn and weigh what
+they pass on: an insult counts more when it is aimed at somebody, a threat counts
+only with somebody it is aimed at (``kill them``, ``you will be killed``), and
+both count less when negated or reported. The transducers are composed into one table-driven machine, so a
 clause is read once. Clauses, not isolated words, add up to a document's score.
 
 Insults are known by how they begin. A few common ones are given; the rest is
@@ -27,7 +27,7 @@ from seatplan.llm.samples import balanced_sample
 from seatplan.llm.tables import stored
 from seatplan.llm.words import LOW_BYTES, slices, split_words
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+KINDS = OTHER, INSULT, THREAT, TARGET, YOU, OBJECT, PASSIVE, NEGATION, REPORT = range(9)
 THREAT_WEIGHT = 0.9
 GIVEN_WEIGHT = 0.8
 SAMPLE_TEXTS = 4000
@@ -38,13 +38,18 @@ COMMON_TEXTS = 20  # with fewer, a beginning may be common in toxic texts by cha
 # Common insults and threats in English, German, French and Spanish, by their first letters.
 INSULTS = ("idiot", "moron", "stupid", "pathetic", "worthless", "scum", "loser", "dummkopf", "arschloch",
            "imbécil", "connard", "crétin", "estúpid", "gilipollas")
-THREATS = ("kill", "hurt", "destroy", "murder", "umbringen", "töten", "verprügel", "tuer", "frapper", "matar",
-           "golpear")
+THREATS = ("kill", "hurt", "destroy", "murder", "stab", "shoot", "strangl", "beat", "umbringen", "umgebracht",
+           "töten", "getötet", "verprügel", "erstech", "tuer", "frapper", "poignard", "matar", "golpear", "apuñal")
 FUNCTION_WORDS = {
-    TARGET: "you your he she they them him her du dich dir ihr euch tu toi te vous tú ti usted ustedes",
+    YOU: "you your du dir ihr tu toi vous tú ti usted ustedes",
+    OBJECT: "dich euch te",
+    TARGET: "he she they them him her man woman guy people everyone everybody ihn sie alle eux lui ellos ellas",
+    PASSIVE: "be get wirst werdet werden seras serez serás serán",
     NEGATION: "not never no nicht kein keine nie pas jamais nunca",
     REPORT: "said says called wrote quoted claimed sagte nannte schrieb dit appelé écrit dijo llamó escribió",
 }
+# What stands before the apostrophe of a negated verb, as in "won't".
+NEGATED_VERBS = frozenset(b"won don can couldn wouldn shouldn isn aren wasn weren doesn didn hasn haven hadn ain mustn needn".split())
 KIND_OF = {word.encode(): kind for kind, words in FUNCTION_WORDS.items() for word in words.split()}
 
 NOT_LETTER = np.ones(256, bool)
@@ -73,7 +78,7 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     arcs, work, seen = {}, [(0, 0)], {(0, 0)}
     while work:
         a, b = work.pop()
-        for kind in range(6):
+        for kind in KINDS:
             next_a, passed, weight_a = first.step(a, kind)
             next_b, written, weight_b = second.step(b, passed)
             arcs[(a, b), kind] = ((next_a, next_b), written, weight_a * weight_b)
@@ -84,12 +89,23 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer({(number[s], kind): (number[to], written, weight) for (s, kind), (to, written, weight) in arcs.items()})
 
 
-# A threat is passed on only when its target follows.
-AIMED_THREAT = Transducer({(0, THREAT): (1, OTHER, 1.0), (1, THREAT): (1, OTHER, 1.0), (1, TARGET): (0, THREAT, 1.0)})
-AIMED_INSULT = Transducer({(0, TARGET): (1, TARGET, 1.0), (1, INSULT): (1, INSULT, 1.2)})
-# A negation reaches the next two words.
-NEGATED = Transducer({(s, k): v for s in (0, 1, 2) for k, v in {NEGATION: (2, NEGATION, 1.0)}.items()}
-                     | {(s, k): (0, k, 0.4) for s in (1, 2) for k in (INSULT, THREAT)}, {2: 1, 1: 0})
+# A threat is passed on only if its target follows within three words, or stands before it as the object ("dich
+# töten") or as the "you" of a passive. A passive without "you" is about something else.
+TARGETS = (TARGET, YOU, OBJECT)
+AIMED_THREAT = Transducer(
+    {(s, THREAT): ("threat1", OTHER, 1.0) for s in (0, "threat1", "threat2", "threat3", "you1", "you2", "you3")}
+    | {(s, YOU): ("you1", YOU, 1.0) for s in (0, "you1", "you2", "you3", "aim1", "aim2", "aim3")}
+    | {(s, OBJECT): ("aim1", OBJECT, 1.0) for s in (0, "you1", "you2", "you3", "aim1", "aim2", "aim3")}
+    | {(f"threat{n}", kind): (0, THREAT, 1.0) for n in (1, 2, 3) for kind in TARGETS}
+    | {(f"you{n}", PASSIVE): ("aim1", PASSIVE, 1.0) for n in (1, 2, 3)}
+    | {(f"aim{n}", THREAT): (0, THREAT, 1.0) for n in (1, 2, 3)}
+    | {(0, PASSIVE): ("it1", PASSIVE, 1.0), ("it1", THREAT): (0, OTHER, 1.0), ("it2", THREAT): (0, OTHER, 1.0)},
+    {f"{state}{n}": f"{state}{n + 1}" if n < most else 0
+     for state, most in (("threat", 3), ("you", 3), ("aim", 3), ("it", 2)) for n in range(1, most + 1)})
+AIMED_INSULT = Transducer({(0, kind): (1, kind, 1.0) for kind in TARGETS} | {(1, INSULT): (1, INSULT, 1.2)})
+# A negation reaches the next four words: a threat is passed on at its target, which may stand some words behind it.
+NEGATED = Transducer({(s, NEGATION): (4, NEGATION, 1.0) for s in range(5)}
+                     | {(s, k): (0, k, 0.4) for s in (1, 2, 3, 4) for k in (INSULT, THREAT)}, {4: 3, 3: 2, 2: 1, 1: 0})
 REPORTED = Transducer({(0, REPORT): (1, REPORT, 1.0)} | {(1, k): (1, k, 0.5) for k in (INSULT, THREAT)})
 GRAMMAR = compose(compose(compose(AIMED_THREAT, AIMED_INSULT), NEGATED), REPORTED)
 
@@ -118,8 +134,8 @@ GIVEN = Lexicon({word.encode(): GIVEN_WEIGHT for word in INSULTS})
 def clause_score(words: list[bytes], lexicon: Lexicon) -> float:
     """The weights of what the grammar matches in a clause of lower-case words."""
     state, total = 0, 0.0
-    for word in words:
-        kind, own = lexicon.kind(word)
+    for before, word in zip([b"", *words], words):
+        kind, own = (NEGATION, 0.0) if word == b"t" and before in NEGATED_VERBS else lexicon.kind(word)
         state, written, weight = GRAMMAR.step(state, kind)
         if written in (INSULT, THREAT):
             total += weight * (own or THREAT_WEIGHT)
@@ -128,7 +144,7 @@ def clause_score(words: list[bytes], lexicon: Lexicon) -> float:
 
 def score_texts(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """Score of each text, 0 to 1: the chance that at least one of its clauses is toxic."""
-    words = split_words(pc.utf8_lower(texts), between=NOT_LETTER)
+    words = split_words(pc.utf8_lower(pc.replace_substring(texts, "\u2019", "'")), between=NOT_LETTER)
     calm = np.ones(len(texts))
     if not len(words.starts):
         return 1 - calm
@@ -183,13 +199,17 @@ def _cover(texts_of: dict[int, set], least: int) -> list[int]:
 
 
 def learn(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
+    """What ``learn_from_sample`` learns from about ``sample_texts`` documents at most of either label."""
+    return learn_from_sample(balanced_sample(docs.where("text is not null"), "toxic", sample_texts))
+
+
+def learn_from_sample(sample: DataFrame) -> Lexicon:
     """The given insults, and beginnings of words that only toxic documents have.
 
-    Reads ``text`` and ``toxic`` (0 or 1) of about ``sample_texts`` documents
-    at most of either label. A beginning is learned if it tells at least one in
-    100 toxic documents that no other one tells, or occurs in one in 20 of
-    them, and hardly any other document has it. Of beginnings that mark the
-    same documents the longest is taken.
+    Reads ``text``, ``toxic`` (0 or 1) and ``sample_weight``. A beginning is
+    learned if it tells at least one in 100 toxic documents that no other one
+    tells, or occurs in one in 20 of them, and hardly any other document has it.
+    Of beginnings that mark the same documents the longest is taken.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,17 +218,19 @@ def learn(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lexicon:
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 flat = np.concatenate(found).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "toxic", "stems"])
+                    [*(c.slice(a, b - a) for c in (batch.column(0), batch.column(1), batch.column(3))),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "toxic", "stands_for", "stems"])
 
-    sample = balanced_sample(docs.where("text is not null"), "toxic", sample_texts)
-    rows = stored(sample.select(F.col("doc_id").cast("string"), F.col("toxic").cast("int"), "text")
-                  .mapInArrow(split, "doc_id string, toxic int, stems array<long>"), "word-beginnings")
+    rows = stored(sample.where("text is not null")
+                  .select(F.col("doc_id").cast("string"), F.col("toxic").cast("int"), "text", "sample_weight")
+                  .mapInArrow(split, "doc_id string, toxic int, stands_for double, stems array<long>"), "word-beginnings")
     toxic = rows.where("toxic = 1").count()
     least = max(LEAST_TEXTS, toxic // 100)
-    each = rows.select("doc_id", "toxic", F.explode("stems").alias("stem"))
-    telling = (each.groupBy("stem").agg(F.sum("toxic").alias("there"), F.sum(1 - F.col("toxic")).alias("elsewhere"))
-               .where((F.col("there") >= least) & (100 * F.col("elsewhere") <= F.col("there"))).select("stem"))
+    each = rows.select("doc_id", "toxic", "stands_for", F.explode("stems").alias("stem"))
+    telling = (each.groupBy("stem").agg(F.sum("toxic").alias("there"),
+                                        F.sum(F.col("toxic") * F.col("stands_for")).alias("all_there"),
+                                        F.sum((1 - F.col("toxic")) * F.col("stands_for")).alias("elsewhere"))
+               .where((F.col("there") >= least) & (100 * F.col("elsewhere") <= F.col("all_there"))).select("stem"))
     texts_of = defaultdict(set)
     for r in each.where("toxic = 1").join(telling, "stem").select("stem", "doc_id").toLocalIterator():
         texts_of[r.stem].add(r.doc_id)

@@ -279,3 +279,43 @@ def test_quality_model_learns_an_interaction():
     model = quality.fit(values[:2000], good[:2000])
     assert ((model.score(values[2000:]) >= 0.5) == good[2000:]).mean() > 0.9
     assert (0, 1) in model.pairs
+
+
+@pytest.mark.parametrize("text, toxic", [
+    ("I won't kill you", False), ("you aren\u2019t an idiot", False), ("You will be killed", True),
+    ("How do I kill a process before you start the server", False), ("Someone should kill that man", True),
+    ("I will stab you", True), ("Files can be destroyed after you read them", False), ("Ich werde dich t\u00f6ten", True),
+    ("Je vais te tuer", True), ("he was killed in the war", False), ("you said he called me an idiot", False)])
+def test_grammar_minds_who_is_meant(text, toxic):
+    assert (toxicity.score_texts(pa.array([text]), toxicity.GIVEN)[0] >= 0.5) == toxic
+
+
+def test_models_do_not_change_with_the_sample_size(spark):
+    """One text in eleven is toxic or good, whether all labelled rows or a few of each label are learned from."""
+    rng = random.Random(2)
+    rows = [(i, f"{'zorbly ' if i % 11 == 0 else ''}{'mixed ' if i % 11 == 0 or i % 10 == 3 else ''}w{rng.randint(0, 9)}",
+             int(i % 11 == 0)) for i in range(6600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = [toxicity.learn(docs, size).insults for size in (10_000, 300)]
+    assert all(b"mixed" not in insults and b"mixe" not in insults for insults in learned)
+    assert all(any(b"zorbly".startswith(k) for k in insults) for insults in learned)
+
+    values = np.random.default_rng(1).normal(size=(6600, 2))
+    good = (values[:, 0] + np.random.default_rng(2).normal(size=6600) > 2).astype(float)
+    few = np.concatenate([np.flatnonzero(good == 0)[:600], np.flatnonzero(good == 1)[:600]])
+    weights = np.where(good[few] == 1, (good == 1).sum(), (good == 0).sum()) / 600
+    whole, sample, uneven = (quality.fit(*x).score(values) for x in (
+        (values, good), (values[few], good[few], weights), (values[few], good[few])))
+    assert ((sample >= 0.5) == (whole >= 0.5)).mean() > 0.95 > ((uneven >= 0.5) == (whole >= 0.5)).mean()
+
+
+def test_a_long_run_beside_an_escape_is_read_once():
+    text = "x" * 1_000_000 + "%25 token=abcdefgh"
+    assert secrets.find_all(text)[1] == [("assign", 1_000_004, 1_000_018)]
+
+
+def test_groups_are_packed_alike_in_any_order(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [" ".join(["word"] * rng.randint(1, 50)) for _ in range(300)])
+    pieces = lambda d: sorted(map(tuple, packing.pack_documents(d, tokenizer_json()).drop("ids").collect()))
+    assert pieces(docs.repartition(7, "text")) == pieces(docs.orderBy(F.rand(1)))
