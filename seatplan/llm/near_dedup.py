@@ -10,12 +10,16 @@ bands, and texts that agree in a band share a bucket.
    form stars and their number stays below that of the bucket entries.
 3. Classes whose buckets still hold several components afterwards may have
    links that no star showed. Such a link needs a common shingle among the
-   rarest of either set (prefix filter), so these are compared across
-   components. Shingles that many texts share come last there and bring no
+   rarest of either set (prefix filter). Among the classes that share such a
+   shingle, the one with most links so far is compared with a member of each
+   other component. In a crowded group that is a text which most others are
+   copies of, so this joins most of them.
+4. What is still in different components is then compared across these in full.
+   Shingles that many texts share come last in the filter's order and bring no
    pairs.
 
 There are as many bands as it takes to overlook a pair right at the threshold
-once in 100,000 times; closer pairs are overlooked far less often. The third
+once in 100,000 times; closer pairs are overlooked far less often. The last
 step is exact.
 
 A text of fewer than five words is one shingle. A text without words is linked
@@ -174,6 +178,23 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
             .select("id", "component", "size", F.posexplode("rarest").alias("place", "key")))
 
 
+def _across_centres(rare: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """For each rare shingle the set with most links that has it, paired with a set of each other component that has it too.
+
+    No more pairs than ``rare`` has rows, however many sets share a shingle.
+    """
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    member = F.struct(F.coalesce("links", F.lit(0)).alias("links"), "id", "size")
+    members = stored(rare.join(linked, "id", "left").groupBy("key", "component").agg(F.max(member).alias("member")), "shingle-members")
+    centres = members.groupBy("key").agg(
+        F.max(F.struct("member", "component")).alias("centre"), F.count("*").alias("components")).where("components > 1")
+    size, other = F.col("member.size"), F.col("centre.member.size")
+    a, b = F.col("member.id"), F.col("centre.member.id")
+    return (members.join(centres, "key")
+            .where((F.col("component") != F.col("centre.component")) & (100 * F.least(size, other) >= percent * F.greatest(size, other)))
+            .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+
+
 def _across_components(rare: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that share one of their rarest shingles early enough.
 
@@ -232,9 +253,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     mixed = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("key"))
     open_ = shared.join(mixed, "key", "left_semi").select("id").distinct()
-    more = _confirmed(_across_components(stored(_rarest(
-        stored(labelled(sets.join(open_, "id", "left_semi")), "open-sets"), percent), "rarest-shingles"), percent).distinct(),
-        sets, percent)
+    open_sets = stored(labelled(sets.join(open_, "id", "left_semi")), "open-sets")
+    rare = stored(_rarest(open_sets, percent), "rarest-shingles")
+    found = stored(_confirmed(_across_centres(rare, links, percent), sets, percent), "centre-links")
+    known = open_sets.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    merged = connected_components(known.unionByName(found)).select(F.col("id").alias("component"), F.col("component").alias("now"))
+    rare = rare.join(merged, "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
+    more = found.unionByName(_confirmed(_across_components(rare, percent).distinct(), sets, percent))
     components = connected_components(
         components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
