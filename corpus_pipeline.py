@@ -24,9 +24,23 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, ``_row``: its ``doc_id`` where no other row has that.
+
+    So the result does not hang on how rows are spread over files. Rows whose
+    ``doc_id`` is repeated or missing get numbers above all others.
+    """
+    again = stored(docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"))
+                   .where("_rows > 1 OR _id IS NULL").select("_id", F.lit(True).alias("_again")), "repeated-ids")
+    fresh = F.lit(1 << 62) + F.monotonically_increasing_id()
+    rows = docs.join(again, docs["doc_id"].eqNullSafe(again["_id"]), "left")
+    return stored(rows.withColumn("_row", F.when(F.col("_again"), fresh).otherwise(F.col("doc_id").cast("long")))
+                  .select(*docs.columns, "_row"), "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id stays, once."""
-    rows = numbered(docs)
+    rows = keyed(docs)
     groups = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     members = stored(groups.select(F.col("doc_id").alias("_row"), "component_id")
                      .join(rows.select("_row", "doc_id"), "_row"), "near-duplicate-groups")
