@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatplan.functions.columns import ratio_pct
+from seatplan.functions.columns import ratio_pct, term_of
 from seatplan.operators.bookings import DAYS
 from seatplan.operators.cleaning import clean_schedule
 from seatplan.operators.parsing import split_fields
@@ -39,3 +39,45 @@ def days_pattern_utilization(parsed_with_value: DataFrame) -> DataFrame:
         F.sum(F.col("enrolled").cast("long")).alias("enrolled"), F.sum(F.col("capacity").cast("long")).alias("capacity")
     )
     return sums.withColumn("utilization_pct", ratio_pct("enrolled", "capacity"))
+
+
+COURSE = ["year", "term", "dept", "catalog"]
+
+
+def section_roles(parsed_with_value: DataFrame) -> DataFrame:
+    """Every section of a course and term, largest first, and whether it is kept or merged into the others.
+
+    Sections are kept until their seats hold all students of the course
+    (profile fit). A section has the largest figures of its lines, and courses
+    with one section are left out.
+    """
+    least = lambda c: F.greatest(F.max(c), F.lit(0)).cast("long").alias(c)
+    sections = clean_schedule(parsed_with_value, "fit").filter("year IS NOT NULL").groupBy(
+        "year", F.lower(term_of("semester")).alias("term"), "dept", F.get(split_fields("value"), CATALOG).alias("catalog"),
+        F.substring_index("value", ",", 1).alias("class_nbr")).agg(least("enrolled"), least("capacity"))
+    course = Window.partitionBy(*COURSE)
+    larger = course.orderBy(F.col("capacity").desc(), "class_nbr").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.coalesce(F.sum("capacity").over(larger), F.lit(0))
+    return sections.select("*", F.count(F.lit(1)).over(course).alias("_sections"),
+                           (held < F.sum("enrolled").over(course)).alias("kept")).filter("_sections > 1").drop("_sections")
+
+
+def section_consolidation_plan(parsed_with_value: DataFrame) -> DataFrame:
+    """Per course and term, how many of its sections would have held all its students, and the seats that frees."""
+    return section_roles(parsed_with_value).groupBy(*COURSE).agg(
+        F.count(F.lit(1)).alias("sections"), F.sum("enrolled").alias("enrolled"), F.sum("capacity").alias("capacity"),
+        F.count_if("kept").alias("sections_needed"), F.sum(F.when(F.col("kept"), 0).otherwise(F.col("capacity"))).alias("seats_freed"))
+
+
+def space_dashboard_cube(parsed_with_value: DataFrame) -> DataFrame:
+    """Students, seats and sections for every mix of year, hall, department and time slot (profile utilization).
+
+    A null year, hall, dept or time_slot means all its values together. Lines
+    of one section shrink to a row before they are counted sixteen times.
+    """
+    keys = ["year", "hall", "dept", "time_slot"]
+    long = lambda c: F.sum(F.col(c).cast("long")).alias(c)
+    sections = clean_schedule(parsed_with_value, "utilization").groupBy(
+        *keys, F.substring_index("value", ",", 1).alias("class_nbr"), "semester").agg(long("enrolled"), long("capacity"))
+    cube = sections.cube(*keys).agg(F.count_distinct("class_nbr", "semester").alias("sections"), long("enrolled"), long("capacity"))
+    return cube.withColumn("utilization_pct", ratio_pct("enrolled", "capacity"))

@@ -69,6 +69,15 @@ def room_use_by_week_hour(parsed_with_value: DataFrame, rooms: DataFrame) -> Dat
                        ratio_pct("rooms_in_use", "rooms_in_service").alias("use_pct"))
 
 
+def _needs(parsed_with_value: DataFrame) -> DataFrame:
+    """``sections`` per hour and ``size``: the seats that a section needs there."""
+    number = F.substring_index("value", ",", 1).alias("section")
+    lines = _meetings(parsed_with_value, number, F.col("enrolled")).groupBy(
+        "year", "term", "days", "time_slot", "section").agg(F.max("enrolled").alias("enrolled"))
+    sections = _per_day(lines).groupBy(*HOUR, "section").agg(F.max("enrolled").alias("size")).filter("size > 0")
+    return sections.groupBy(*HOUR, "size").agg(F.count(F.lit(1)).alias("sections"))
+
+
 def seating_shortage_by_hour(parsed_with_value: DataFrame, rooms: DataFrame) -> DataFrame:
     """How many sections of each hour no assignment of rooms could seat.
 
@@ -78,12 +87,7 @@ def seating_shortage_by_hour(parsed_with_value: DataFrame, rooms: DataFrame) ->
     over all sizes, of sections that need so many seats over rooms that have
     them. It comes from running counts by size; nothing is matched.
     """
-    number = F.substring_index("value", ",", 1).alias("section")
-    lines = _meetings(parsed_with_value, number, F.col("enrolled")).groupBy(
-        "year", "term", "days", "time_slot", "section").agg(F.max("enrolled").alias("enrolled"))
-    sections = _per_day(lines).groupBy(*HOUR, "section").agg(F.max("enrolled").alias("size")).filter("size > 0")
-    needs = sections.groupBy(*HOUR, "size").agg(F.count(F.lit(1)).alias("sections"))
-
+    needs = _needs(parsed_with_value)
     seats = room_per_location(rooms).filter("seats IS NOT NULL").withColumnRenamed("seats", "size")
     hours = needs.select(*HOUR).distinct()
     offers = hours.join(_in_service(hours.select("year").distinct(), seats, "size"), "year")
@@ -95,3 +99,52 @@ def seating_shortage_by_hour(parsed_with_value: DataFrame, rooms: DataFrame) ->
     return sizes.withColumn("_surplus", surplus).groupBy(*HOUR).agg(
         F.sum("sections").alias("sections"), F.sum("rooms").alias("rooms"),
         F.greatest(F.max("_surplus"), F.lit(0).cast("long")).alias("unseated"))
+
+
+def rooms_needed_by_size(parsed_with_value: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Rooms of each size or larger that a term needs at its busiest hour, and those in service.
+
+    One row per term and size that a section of the term needs; ``peak_hours``
+    are the hours at which so many sections meet. Sections and rooms are as in
+    ``seating_shortage_by_hour``.
+    """
+    term = ["year", "term"]
+    needs = _needs(parsed_with_value)
+    sizes, hours = needs.select(*term, "size").distinct(), needs.select(*HOUR).distinct()
+    larger = lambda *keys: Window.partitionBy(*keys).orderBy(F.col("size").desc())
+    at_once = hours.join(sizes, term).join(needs, [*HOUR, "size"], "left").select(
+        *HOUR, "size", F.sum(F.coalesce("sections", F.lit(0))).over(larger(*HOUR)).alias("needed"))
+    peaks = at_once.groupBy(*term, "size", "needed").agg(F.count(F.lit(1)).alias("hours")).groupBy(*term, "size").agg(
+        F.max(F.struct("needed", "hours")).alias("peak"))
+
+    seats = room_per_location(rooms).filter("seats IS NOT NULL").withColumnRenamed("seats", "size")
+    terms = sizes.select(*term).distinct()
+    offers = terms.join(_in_service(terms.select("year").distinct(), seats, "size"), "year").select(
+        *term, "size", F.col("rooms_in_service").alias("rooms"), F.lit(None).cast(peaks.schema["peak"].dataType).alias("peak"))
+    both = peaks.select(*term, "size", F.lit(0).cast("long").alias("rooms"), "peak").unionByName(offers)
+    return both.withColumn("rooms_available", F.sum("rooms").over(larger(*term))).filter("peak IS NOT NULL").select(
+        *term, F.col("size").alias("seats"), F.col("peak.needed").alias("rooms_needed"),
+        F.col("peak.hours").alias("peak_hours"), "rooms_available")
+
+
+def room_seat_fill_by_term(parsed_with_value: DataFrame, rooms: DataFrame) -> DataFrame:
+    """How many hours of a term's week each room in service is used, and how full its own seats are then.
+
+    Sections that share a room and an hour add up. Unused rooms stay, with zeros.
+    """
+    section = F.substring_index("value", ",", 1).alias("section")
+    lines = _meetings(parsed_with_value, section, F.col("location"), F.col("enrolled")).groupBy(
+        "year", "term", "days", "time_slot", "location", "section").agg(F.max("enrolled").alias("enrolled"))
+    meetings = _per_day(lines)
+    hours = meetings.filter("enrolled > 0").groupBy(*HOUR, "location", "section").agg(
+        F.max("enrolled").cast("long").alias("enrolled")).groupBy(*HOUR, "location").agg(F.sum("enrolled").alias("students"))
+    used = hours.groupBy("year", "term", "location").agg(
+        F.count(F.lit(1)).alias("hours_in_use"), F.sum("students").alias("student_hours"))
+    inventory = room_per_location(rooms)
+    serves = F.col("retired_year").isNull() | (F.col("retired_year") >= F.col("year"))
+    # A term has a row for every room in service, so the few terms meet the inventory.
+    grid = meetings.select("year", "term").distinct().join(inventory, serves)
+    filled = grid.join(used, ["year", "term", "location"], "left").fillna(0, ["hours_in_use", "student_hours"])
+    offered = F.when(F.col("seats") > 0, F.col("seats").cast("long") * F.col("hours_in_use"))
+    return filled.select("year", "term", "room_id", "location", "seats", "hours_in_use", "student_hours",
+                         ratio_pct("student_hours", offered).alias("seat_fill_pct"))

@@ -445,6 +445,22 @@ def seating_shortage_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timetable.seating_shortage_by_hour(lines, read_rooms(spark, tables_dir))
 
 
+def rooms_needed_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import timetable
+    from seatplan.sources.tables import read_rooms
+
+    lines = parsed_schedule(spark, tables_dir, keep_value=True)
+    return timetable.rooms_needed_by_size(lines, read_rooms(spark, tables_dir))
+
+
+def room_seat_fill_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import timetable
+    from seatplan.sources.tables import read_rooms
+
+    lines = parsed_schedule(spark, tables_dir, keep_value=True)
+    return timetable.room_seat_fill_by_term(lines, read_rooms(spark, tables_dir))
+
+
 # Bookings and teaching load
 
 
@@ -473,3 +489,15 @@ def days_pattern_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seatplan.operators import course_mix
 
     return course_mix.days_pattern_utilization(parsed_schedule(spark, tables_dir, keep_value=True))
+
+
+def section_consolidation_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import course_mix
+
+    return course_mix.section_consolidation_plan(parsed_schedule(spark, tables_dir, keep_value=True))
+
+
+def space_dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import course_mix
+
+    return course_mix.space_dashboard_cube(parsed_schedule(spark, tables_dir, keep_value=True))
