@@ -28,7 +28,7 @@ def _totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined(rows: DataFrame, name: str) -> DataFrame:
-    """Stores ``rows`` in a new folder under the shared folder and reads them back."""
+    """For rejects and tables that others read: stores ``rows`` in a new folder under the shared folder and reads them back."""
     folder = fresh_dir(rows.sparkSession, name)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -500,4 +500,5 @@ def section_consolidation_plan(spark: SparkSession, tables_dir: str) -> DataFram
 def space_dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seatplan.operators import course_mix
 
-    return course_mix.space_dashboard_cube(parsed_schedule(spark, tables_dir, keep_value=True))
+    cube = course_mix.space_dashboard_cube(parsed_schedule(spark, tables_dir, keep_value=True))
+    return quarantined(cube, "space-dashboard")
