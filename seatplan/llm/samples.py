@@ -24,4 +24,5 @@ def balanced_sample(rows: DataFrame, label: str, per_label: int, seed: int = 17)
     for value, count in counts.items():
         share = F.when(F.col(label) == value, min(STEPS, max(1, per_label * STEPS // count))).otherwise(share)
     chosen = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(STEPS)) < share
-    return rows.where(F.col(label).isNotNull() & chosen).withColumn("sample_weight", F.lit(float(STEPS)) / share)
+    return rows.where(F.col(label).isNotNull() & chosen).withColumn(
+        "sample_weight", F.lit(float(STEPS)) / F.greatest(share, F.lit(1)))
