@@ -72,14 +72,14 @@ def test_projections(parsed):
 
 
 def test_utilization_in_single_precision(spark):
-    pairs = [(30, 50), (1, 3), (2, 3), (7, 9), (123456, 654321), (5, 0), (0, 7), (2147483000, 2147483600)]
+    pairs = [(30, 50), (1, 3), (2, 3), (7, 9), (123456, 654321), (5, 0), (0, 0), (-5, 0), (0, 7), (2147483000, 2147483600)]
     df = spark.createDataFrame(pairs, "enrolled long, capacity long")
     got = df.select(
         steps.utilization_pct(float32=True).alias("f32"), steps.utilization_pct().alias("f64")
     ).collect()
     for (e, c), r in zip(pairs, got):
-        if c == 0:
-            assert r["f32"] is None and r["f64"] is None
+        if c == 0:  # what single-precision division prints without seats
+            assert str(r["f32"]) == {5: "inf", 0: "nan", -5: "-inf"}[e] and r["f64"] is None
             continue
         single = np.float32(np.float32(e) / np.float32(c)) * np.float32(100)
         assert r["f32"] == float(str(single))
@@ -118,7 +118,7 @@ def test_utilization_report_in_single_precision(parsed):
     assert rows
     for r in rows:
         if r["capacity"] == 0:
-            assert r["utilization_pct"] is None
+            assert str(r["utilization_pct"]) == ("nan" if r["enrolled"] == 0 else "inf" if r["enrolled"] > 0 else "-inf")
             continue
         single = np.float32(np.float32(r["enrolled"]) / np.float32(r["capacity"])) * np.float32(100)
         assert r["utilization_pct"] == float(str(single))
