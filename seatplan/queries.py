@@ -56,6 +56,24 @@ def repeated_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_schedule_lines(read_section_lines(spark, tables_dir))
 
 
+def repair_schedule_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the lines that reports lose, repaired ones apart from those beyond repair, and returns the former."""
+    from seatplan.operators import repair
+
+    folder = fresh_dir(spark, "reread-lines")
+    reread = repair.reread_lines(parsed_schedule(spark, tables_dir, keep_value=True))
+    reread.write.partitionBy("repaired").parquet(folder)
+    return spark.read.schema(reread.schema).parquet(folder).filter("repaired").select(*repair.REPAIRED_COLUMNS)
+
+
+def section_master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the sections' distinct meetings and, from these, one row per section."""
+    from seatplan.operators import sections
+
+    meetings = sections.section_meetings(parsed_schedule(spark, tables_dir, keep_value=True))
+    return quarantined(sections.section_master(quarantined(meetings, "section-meetings")), "sections")
+
+
 def section_seat_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return space.section_seat_gaps(parsed_schedule(spark, tables_dir))
 
@@ -420,6 +438,12 @@ def registration_pace_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.registration_pace_by_day(_feed(spark, tables_dir))
 
 
+def final_enrollment_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from seatplan.operators import pace_forecast
+
+    return pace_forecast.final_enrollment_forecast(_feed(spark, tables_dir))
+
+
 # The week's timetable and expected enrollment
 
 
