@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from seatplan.llm.components import connected_components
 from seatplan.llm.tables import stored
@@ -43,6 +43,7 @@ SLOTS = 1 << 24
 SAMPLE_SETS = 10_000
 FREQUENT = 3
 COUNT_BITS = 22
+CROWD = 16
 
 
 def band_count(similarity: float, rows: int) -> int:
@@ -179,16 +180,27 @@ def _across_components(rare: DataFrame, percent: int) -> DataFrame:
 
     What stands before the first common shingle in either order is not shared.
     So the shorter rest must be as long as the overlap that alike sets need.
+
+    Texts that share one crowded shingle often share several. All sets have
+    them in the same order, so a pair is made at the first one only: each set
+    carries the crowded shingles right before this one, and a common one among
+    these means that the pair was made there.
     """
     enough = lambda rest, sizes: (100 + percent) * rest >= percent * sizes
     keys = stored(rare.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.min("size").alias("smallest"))
-                  .where("low != high").select("key", "low", "smallest"), "mixed-shingles")
+                                          F.min("size").alias("smallest"), F.count("*").alias("members"))
+                  .where("low != high").select("key", "low", "smallest", "members"), "mixed-shingles")
     there = (rare.join(keys, "key").withColumn("rest", F.col("size") - F.col("place"))
              .where(enough(F.col("rest"), F.col("size") + F.col("smallest"))))
-    a = there.where("component != low").select("key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "size", "rest")))
+    before = Window.partitionBy("id").orderBy("place").rowsBetween(-CROWD, -1)
+    there = stored(there.where(F.col("members") >= CROWD).withColumn("earlier", F.collect_list("key").over(before))
+                   .unionByName(there.where(F.col("members") < CROWD).withColumn("earlier", F.array().cast("array<long>"))),
+                   "shared-shingles")
+    a = there.where("component != low").select(
+        "key", *(F.col(c).alias(f"{c}_a") for c in ("id", "component", "size", "rest", "earlier")))
     return (a.join(there, (a["key"] == there["key"]) & (F.col("component_a") != F.col("component"))
-                   & enough(F.least("rest_a", "rest"), F.col("size_a") + F.col("size")))
+                   & enough(F.least("rest_a", "rest"), F.col("size_a") + F.col("size"))
+                   & ~F.arrays_overlap("earlier_a", "earlier"))
             .select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")))
 
 

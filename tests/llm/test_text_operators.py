@@ -53,9 +53,22 @@ def near_copies(seed=1):
     return texts
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicates_equal_brute_force(spark, percent):
-    texts = near_copies()
+def crowd(seed=5):
+    """Versions of one text that differ so much that only some pairs are near duplicates."""
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for n in range(250):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice([2, 3, 4, 5, 6])):
+            copy[at] = f"x{n}y{at}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+@pytest.mark.parametrize("percent, made", [(80, near_copies), (85, near_copies), (80, crowd), (88, crowd)])
+def test_near_duplicates_equal_brute_force(spark, percent, made):
+    texts = made()
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
