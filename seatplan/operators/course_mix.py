@@ -69,15 +69,27 @@ def section_consolidation_plan(parsed_with_value: DataFrame) -> DataFrame:
         F.count_if("kept").alias("sections_needed"), F.sum(F.when(F.col("kept"), 0).otherwise(F.col("capacity"))).alias("seats_freed"))
 
 
+CUBE_KEYS = ["year", "hall", "dept", "time_slot"]
+LINES_PER_TASK = 100_000
+
+
 def space_dashboard_cube(parsed_with_value: DataFrame) -> DataFrame:
     """Students, seats and sections for every mix of year, hall, department and time slot (profile utilization).
 
-    A null year, hall, dept or time_slot means all its values together. Lines
-    of one section shrink to a row before they are counted sixteen times.
+    A null year, hall, dept or time_slot means all its values together. All
+    lines of a section meet in one task, which counts it once in each of its
+    totals. A task gets about ``LINES_PER_TASK`` lines, however many there are,
+    as each of them takes sixteen rows of memory.
     """
-    keys = ["year", "hall", "dept", "time_slot"]
     long = lambda c: F.sum(F.col(c).cast("long")).alias(c)
-    sections = clean_schedule(parsed_with_value, "utilization").groupBy(
-        *keys, F.substring_index("value", ",", 1).alias("class_nbr"), "semester").agg(long("enrolled"), long("capacity"))
-    cube = sections.cube(*keys).agg(F.count_distinct("class_nbr", "semester").alias("sections"), long("enrolled"), long("capacity"))
+    lines = clean_schedule(parsed_with_value, "utilization").select(
+        *CUBE_KEYS, F.substring_index("value", ",", 1).alias("class_nbr"), "semester", "enrolled", "capacity")
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 1 + parsed_with_value.count() // LINES_PER_TASK)
+    mixes = lines.repartition(tasks, "class_nbr", "semester").withColumn(
+        "mix", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_KEYS) - 1))))
+    totals = mixes.select("class_nbr", "semester", "mix", "enrolled", "capacity", *[
+        F.when(F.col("mix").bitwiseAND(2 ** i) > 0, F.col(c)).alias(c) for i, c in enumerate(CUBE_KEYS)])
+    per_section = totals.groupBy("class_nbr", "semester", "mix", *CUBE_KEYS).agg(long("enrolled"), long("capacity"))
+    cube = per_section.groupBy("mix", *CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("sections"), long("enrolled"), long("capacity")).drop("mix")
     return cube.withColumn("utilization_pct", ratio_pct("enrolled", "capacity"))

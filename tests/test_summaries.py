@@ -20,7 +20,10 @@ import pytest
 
 from compare import duck
 from seatplan import queries as q
+from seatplan.operators import course_mix
+from seatplan.operators.parsing import parse_schedule_lines
 from seatplan.operators.rooms import match_rooms
+from seatplan.sources.tables import read_section_lines
 from seatplan.sqlref import over_schedule_views as kept_sql
 from seatplan.sqlref import reference_sql
 
@@ -236,3 +239,17 @@ def test_suite_writes_what_the_single_jobs_write(spark, tables, tmp_path):
 def test_double_bookings_read_the_lines_once(spark, built_dir):
     plan = q.room_double_bookings(spark, built_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_dashboard_cube_gives_each_task_a_bounded_number_of_lines(spark, built_dir, monkeypatch):
+    lines = parse_schedule_lines(read_section_lines(spark, built_dir), keep_value=True)
+    whole = course_mix.space_dashboard_cube(lines)
+    monkeypatch.setattr(course_mix, "LINES_PER_TASK", 5)
+    spread = course_mix.space_dashboard_cube(lines)
+    tasks = 1 + lines.count() // 5
+    assert tasks > spark.sparkContext.defaultParallelism
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    # One shuffle brings a section's lines together before they are counted sixteen times.
+    assert re.search(rf"hashpartitioning\(class_nbr#\d+, semester#\d+, {tasks}\)", plan)
+    assert plan.count("Exchange") == 2
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, whole.collect()))
