@@ -109,9 +109,11 @@ def ingest_schedule(
         fresh = fresh_lines(spark, batch, ledger, batch_id)
         try:
             version = storage.batch_version_id(batch_id)
-            storage.write_version(flagged_schedule(fresh), table, ["year"], version)
+            # In order of year, a task writes the files of a few years, not of all.
+            parsed = flagged_schedule(fresh).repartitionByRange("year", *LINE_KEY)
+            storage.write_version(parsed, table, ["year"], version)
             rejected = rejected_schedule_lines(parse_schedule_lines(fresh, keep_value=True))
-            storage.write_version(rejected, quarantine, ["profile"], version)
+            storage.write_version(rejected.repartitionByRange("profile", *LINE_KEY), quarantine, ["profile"], version)
         finally:
             fresh.unpersist()
 

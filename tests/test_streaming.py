@@ -132,3 +132,14 @@ def test_change_tables_write_what_changed_and_read_the_newest(spark, tmp_path):
     assert sorted(map(tuple, storage.read_latest(spark, table, "k", rows((1, "")).schema).collect())) == [(1, "d"), (2, "b"), (3, None)]
     changed = [spark.read.parquet(f).count() for f in storage.batch_versions(spark, table)]
     assert changed == [2, 1, 1, 2]
+
+
+def test_ingest_writes_few_files_per_year(spark, tmp_path):
+    root, years = str(tmp_path), 30
+    value = F.format_string("%d,100LEC,Title,Fall %d,CSE,Hall 1,MWF,9:00AM,Name,20,30", "id", F.col("id") % years + 1980)
+    lines = spark.range(3000).select(value.alias("value"), F.lit("exports/a.csv").alias("file_name"), F.col("id").alias("line_no"))
+    lines.write.parquet(f"{root}/exports")
+    table = schedule_stream.ingest_schedule(spark, f"{root}/exports", f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
+    assert table.count() == 3000
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert years <= len(table.inputFiles()) <= years + tasks
