@@ -63,13 +63,13 @@ def fresh_lines(spark: SparkSession, batch: DataFrame, ledger: str, batch_id: in
     names; the ledger holds them as runs of line numbers. The result is
     persisted; the caller releases it."""
     lines = batch.dropDuplicates(LINE_KEY)
-    earlier = storage.batch_versions(spark, ledger, before=batch_id)
+    earlier = storage.added_before(spark, ledger, batch_id)
     if earlier:
-        taken = spark.read.option("basePath", ledger).parquet(*earlier)
+        taken = spark.read.parquet(*earlier)
         lines = lines.join(taken, (lines["file_name"] == taken["file_name"])
                            & lines["line_no"].between(taken["first_line"], taken["last_line"]), "left_anti")
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    storage.write_version(_runs(lines), ledger, version_id=storage.batch_version_id(batch_id))
+    storage.add_rows(_runs(lines), ledger, batch_id)
     return lines
 
 

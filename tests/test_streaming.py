@@ -134,6 +134,18 @@ def test_change_tables_write_what_changed_and_read_the_newest(spark, tmp_path):
     assert changed == [2, 1, 1, 2]
 
 
+def test_added_rows_are_found_in_few_folders_however_many_batches_ran(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for i in range(8):
+        storage.add_rows(spark.createDataFrame([(i,)], "k long"), table, i, snapshot_every=3)
+    storage.add_rows(spark.createDataFrame([(5,)], "k long"), table, 5, snapshot_every=3)  # a batch that is tried again
+    for i in range(1, 9):
+        folders = storage.added_before(spark, table, i)
+        assert len(folders) <= 3
+        assert sorted(r.k for r in spark.read.parquet(*folders).collect()) == list(range(i))
+    assert storage.added_before(spark, table, 0) == []
+
+
 def test_ingest_writes_few_files_per_year(spark, tmp_path):
     root, years = str(tmp_path), 30
     value = F.format_string("%d,100LEC,Title,Fall %d,CSE,Hall 1,MWF,9:00AM,Name,20,30", "id", F.col("id") % years + 1980)
