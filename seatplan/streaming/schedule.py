@@ -148,8 +148,8 @@ def _maintain(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = fresh_lines(spark, batch, ledger, batch_id)
         added = sums(clean_schedule(parse_schedule_lines(fresh), profile))
-        earlier = storage.batch_versions(spark, totals_table, before=batch_id)
-        merged = sums(spark.read.parquet(earlier[-1]).unionByName(added)) if earlier else added
+        earlier = storage.current_version(spark, totals_table, before=batch_id)
+        merged = sums(spark.read.parquet(earlier).unionByName(added)) if earlier else added
         version = storage.batch_version_id(batch_id)
         folder = storage.write_version(merged, totals_table, version_id=version)
         fresh.unpersist()

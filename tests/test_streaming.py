@@ -146,6 +146,17 @@ def test_added_rows_are_found_in_few_folders_however_many_batches_ran(spark, tmp
     assert storage.added_before(spark, table, 0) == []
 
 
+def test_running_totals_start_from_the_newest_whole_batch(spark, tmp_path):
+    table = str(tmp_path / "t")
+    for i in range(4):
+        storage.write_version(spark.range(1), table, version_id=storage.batch_version_id(i))
+    stopped = storage.current_version(spark, table, before=3)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert storage.current_version(spark, table, before=3) == storage.batch_versions(spark, table)[1]
+    assert storage.current_version(spark, table, before=0) is None
+    assert storage.batch_versions(spark, table, after=1) == [storage.current_version(spark, table)]
+
+
 def test_ingest_writes_few_files_per_year(spark, tmp_path):
     root, years = str(tmp_path), 30
     value = F.format_string("%d,100LEC,Title,Fall %d,CSE,Hall 1,MWF,9:00AM,Name,20,30", "id", F.col("id") % years + 1980)
