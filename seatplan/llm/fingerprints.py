@@ -25,6 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from seatplan.llm.words import shingle_sets, slices, split_words
 
 SKETCH_SIZE = 128
+WORK_BYTES = 1 << 20  # text that a task splits into words at once; its work arrays take many times that
 
 
 def encode(sketch: np.ndarray) -> str:
@@ -77,29 +78,37 @@ def fingerprint(docs: DataFrame, columns: Sequence[str] = ("text",), k: int = SK
             for c in columns:
                 texts = batch.column(c)
                 out.append(pa.array(
-                    [encode(s[:k]) for a, b in slices(texts)
+                    [encode(s[:k]) for a, b in slices(texts, WORK_BYTES)
                      for s in shingle_sets(split_words(texts.slice(a, b - a)))], pa.string()))
             yield pa.RecordBatch.from_arrays(out, [*keep, *(f"{c}_fingerprint" for c in columns)])
 
     return docs.select(*keep, *columns).mapInArrow(sketches, schema)
 
 
-def _estimate(measure, k: int):
-    @pandas_udf("double")
-    def estimate(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([measure(decode(x), decode(y), k) for x, y in zip(a, b)], dtype=float)
-
-    return estimate
+def _hashes(fingerprint: Column) -> Column:
+    """A fingerprint's hashes as texts of sixteen hexadecimal digits, in ascending order."""
+    return F.regexp_extract_all(F.hex(F.unbase64(F.coalesce(fingerprint, F.lit("")))), F.lit("[0-9A-F]{16}"), F.lit(0))
 
 
 def resemblance_of(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
-    """Estimated resemblance of two fingerprint columns, 0 to 1."""
-    return _estimate(resemblance, k)(a, b)
+    """Estimated resemblance of two fingerprint columns, 0 to 1.
+
+    Works in Spark's own expressions, so no second set of Python workers runs
+    beside the one that makes the fingerprints."""
+    x, y = _hashes(a), _hashes(b)
+    smallest = F.slice(F.array_sort(F.array_union(x, y)), 1, k)
+    shared = F.size(F.array_intersect(smallest, F.array_intersect(x, y)))
+    one_empty = (F.size(x) == 0) | (F.size(y) == 0)
+    return F.when(one_empty, (F.size(x) == F.size(y)).cast("double")).otherwise(shared / F.size(smallest))
 
 
 def containment_of(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     """Estimated share of the first column's shingles found in the second."""
-    return _estimate(containment, k)(a, b)
+    @pandas_udf("double")
+    def estimate(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([containment(decode(x), decode(y), k) for x, y in zip(a, b)], dtype=float)
+
+    return estimate(a, b)
 
 
 def merge_fingerprints(parts: DataFrame, key: str, column: str = "text_fingerprint",

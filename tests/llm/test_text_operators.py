@@ -116,6 +116,19 @@ def test_each_limit_on_repeats_drops_documents():
     assert rows.kept.tolist() == [False, False, True]
 
 
+def test_resemblance_of_columns_equals_that_of_arrays_without_python_workers(spark):
+    rng = np.random.default_rng(7)
+    pool = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    sketch = lambda n: np.sort(rng.choice(pool, n, replace=False))[:fingerprints.SKETCH_SIZE]
+    pairs = [(sketch(a), sketch(b)) for a, b in [(0, 0), (0, 5), (5, 0), (3, 4), (90, 80), (290, 295), (300, 20), (250, 250)]]
+    rows = [(i, fingerprints.encode(a), fingerprints.encode(b)) for i, (a, b) in enumerate(pairs)]
+    df = spark.createDataFrame([*rows, (len(rows), None, "")], "i int, a string, b string")
+    got = df.select("i", fingerprints.resemblance_of(F.col("a"), F.col("b")).alias("r"))
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+    want = [fingerprints.resemblance(a, b) for a, b in pairs] + [1.0]
+    assert [r.r for r in got.orderBy("i").collect()] == want
+
+
 def test_fingerprints_estimate_resemblance_and_merge(spark):
     texts = [" ".join(f"t{i}" for i in range(a, a + 2000)) for a in (0, 500, 5000)]
     sets = list(shingle_sets(split_words(pa.array(texts))))
